@@ -176,3 +176,130 @@ def recommend_from_stored_index_lines(spark: SparkSession, data_dir: str, out_di
     rows = render_recs(recommendation_lists(recs, users))
     write_lines(rows, out, order_by=[F.col("user_id")])
     return read_rec_lines(spark, out)
+
+
+# DuckDB statements over the same tables, stating each job's result as SQL.
+# Tests run them as views named after the tables and compare results.
+
+# Tokens: maximal runs of characters other than space, tab, LF, CR, form feed.
+_TOKENS = r"regexp_extract_all(value, '[^ \t\n\r\f]+')"
+
+_ADJACENCY_SQL = f"""toks AS (
+  SELECT file_name, line_no, value, {_TOKENS} AS t FROM adjacency_lines),
+checked AS (
+  SELECT *, len(t) AS n,
+    list_bool_and(list_transform(t, lambda x: regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL)) AS ok
+  FROM toks),
+valid AS (SELECT list_transform(t, lambda x: CAST(x AS BIGINT)) AS ids FROM checked WHERE n > 0 AND ok),
+adj_edges AS (SELECT DISTINCT ids[1] AS follower_id, unnest(ids[2:]) AS followee_id FROM valid)"""
+
+ADJACENCY_LINES_TO_EDGES_SQL = f"WITH {_ADJACENCY_SQL} SELECT * FROM adj_edges"
+
+ADJACENCY_LINE_ERRORS_SQL = f"WITH {_ADJACENCY_SQL} SELECT file_name, line_no, value FROM checked WHERE n > 0 AND NOT ok"
+
+_SIGNED_LINES_SQL = """storable AS (SELECT * FROM {edges} WHERE follower_id > 0 AND followee_id > 0),
+ins AS (SELECT followee_id AS account_id, list_sort(list(follower_id)) AS followers FROM storable GROUP BY 1),
+outs AS (SELECT follower_id AS account_id, list_sort(list(followee_id)) AS followees FROM storable GROUP BY 1),
+signed AS (
+  SELECT coalesce(ins.account_id, outs.account_id) AS account_id,
+         list_concat(coalesce(followers, CAST([] AS BIGINT[])),
+                     list_transform(coalesce(followees, CAST([] AS BIGINT[])), lambda x: -x)) AS entries
+  FROM ins FULL OUTER JOIN outs ON ins.account_id = outs.account_id)
+SELECT account_id, CAST(account_id AS VARCHAR) || chr(9) ||
+       array_to_string(list_transform(entries, lambda x: CAST(x AS VARCHAR) || ' '), '') AS line FROM signed"""
+
+_EDGES_SQL = (
+    "edges AS (SELECT DISTINCT follower_id, followee_id FROM follow_edges "
+    "WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL)"
+)
+
+SIGNED_INDEX_LINES_SQL = f"WITH {_EDGES_SQL}, " + _SIGNED_LINES_SQL.format(edges="edges")
+
+SIGNED_INDEX_FROM_ADJACENCY_LINES_SQL = f"WITH {_ADJACENCY_SQL}, " + _SIGNED_LINES_SQL.format(edges="adj_edges")
+
+CAPPED_SIGNED_INDEX_SQL = f"""WITH {_EDGES_SQL},
+storable AS (SELECT * FROM edges WHERE follower_id > 0 AND followee_id > 0),
+tagged AS (
+  SELECT followee_id AS account_id, follower_id AS neighbor_id, 'follower' AS relation FROM storable
+  UNION ALL SELECT follower_id, followee_id, 'followee' FROM storable),
+r AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY neighbor_id, relation) AS pos FROM tagged),
+kept AS (SELECT * FROM r WHERE pos <= 10),
+signed AS (
+  SELECT account_id,
+    list_concat(
+      coalesce(list_sort(list(neighbor_id) FILTER (WHERE relation = 'follower')), CAST([] AS BIGINT[])),
+      list_transform(coalesce(list_sort(list(neighbor_id) FILTER (WHERE relation = 'followee')), CAST([] AS BIGINT[])), lambda x: -x)
+    ) AS entries
+  FROM kept GROUP BY 1)
+SELECT account_id, CAST(account_id AS VARCHAR) || chr(9) ||
+       array_to_string(list_transform(entries, lambda x: CAST(x AS VARCHAR) || ' '), '') AS line FROM signed"""
+
+FOLLOWER_LIST_LINES_SQL = f"""WITH {_EDGES_SQL},
+lists AS (SELECT followee_id AS account_id, list_sort(list(follower_id)) AS followers FROM edges GROUP BY 1)
+SELECT account_id, CAST(account_id AS VARCHAR) || chr(9) ||
+       array_to_string(list_transform(followers, lambda x: CAST(x AS VARCHAR) || ' '), '') AS line FROM lists"""
+
+RECOMMENDATION_LINES_SQL = f"""WITH {_EDGES_SQL}, scores AS (
+  SELECT a.follower_id AS user_id, b.follower_id AS candidate_id, count(*) AS n_common
+  FROM edges a JOIN edges b ON a.followee_id = b.followee_id AND a.follower_id <> b.follower_id GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_common DESC, candidate_id) AS rec_rank
+  FROM scores s WHERE NOT EXISTS (
+    SELECT 1 FROM edges e WHERE e.follower_id = s.user_id AND e.followee_id = s.candidate_id)),
+lists AS (
+  SELECT user_id, string_agg(CAST(candidate_id AS VARCHAR) || '(' || CAST(n_common AS VARCHAR) || ') ', '' ORDER BY rec_rank) AS recs
+  FROM ranked WHERE rec_rank <= 10 GROUP BY 1),
+users AS (SELECT DISTINCT follower_id AS user_id FROM edges)
+SELECT u.user_id, coalesce(l.recs, '') AS recs, CAST(u.user_id AS VARCHAR) || chr(9) || coalesce(l.recs, '') AS line
+FROM users u LEFT JOIN lists l ON u.user_id = l.user_id"""
+
+_INDEX_SQL = f"""toks AS (
+  SELECT file_name, line_no, value, {_TOKENS} AS t FROM index_lines
+  WHERE NOT regexp_matches(file_name, '(^|/)[_.]')),
+checked AS (
+  SELECT *, len(t) AS n,
+    regexp_full_match(t[1], '[0-9]+') AND TRY_CAST(t[1] AS BIGINT) > 0
+    AND list_bool_and(list_transform(t[2:], lambda x: regexp_full_match(x, '[+-]?[0-9]+')
+        AND TRY_CAST(x AS BIGINT) IS NOT NULL AND TRY_CAST(x AS BIGINT) <> 0
+        AND TRY_CAST(x AS BIGINT) <> -9223372036854775808)) AS ok
+  FROM toks),
+entries AS (
+  SELECT CAST(t[1] AS BIGINT) AS account_id, CAST(unnest(t[2:]) AS BIGINT) AS y FROM checked WHERE n > 0 AND ok),
+neighbors AS (
+  SELECT DISTINCT account_id, abs(y) AS neighbor_id, CASE WHEN y > 0 THEN 'follower' ELSE 'followee' END AS relation
+  FROM entries)"""
+
+PARSE_SIGNED_INDEX_SQL = f"WITH {_INDEX_SQL} SELECT * FROM neighbors"
+
+INDEX_LINE_ERRORS_SQL = f"WITH {_INDEX_SQL} SELECT file_name, line_no, value FROM checked WHERE n > 0 AND NOT coalesce(ok, false)"
+
+EDGES_FROM_STORED_INDEX_SQL = f"""WITH {_INDEX_SQL}
+SELECT neighbor_id AS follower_id, account_id AS followee_id FROM neighbors WHERE relation = 'follower'
+UNION
+SELECT account_id, neighbor_id FROM neighbors WHERE relation = 'followee'"""
+
+INDEX_MIRROR_GAPS_SQL = f"""WITH {_INDEX_SQL}
+SELECT * FROM neighbors n WHERE NOT EXISTS (
+  SELECT 1 FROM neighbors m WHERE m.account_id = n.neighbor_id AND m.neighbor_id = n.account_id
+    AND m.relation <> n.relation)"""
+
+_STORED_SCORES_SQL = f"""{_INDEX_SQL},
+scores AS (
+  SELECT a.neighbor_id AS user_id, b.neighbor_id AS candidate_id, count(*) AS n_common
+  FROM neighbors a JOIN neighbors b ON a.account_id = b.account_id AND a.neighbor_id <> b.neighbor_id
+  WHERE a.relation = 'follower' AND b.relation = 'follower' GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_common DESC, candidate_id) AS INTEGER) AS rec_rank
+  FROM scores s WHERE NOT EXISTS (
+    SELECT 1 FROM neighbors x WHERE x.relation = 'followee' AND x.account_id = s.user_id AND x.neighbor_id = s.candidate_id))"""
+
+RECOMMEND_FROM_STORED_INDEX_SQL = f"WITH {_STORED_SCORES_SQL} SELECT * FROM ranked WHERE rec_rank <= 10"
+
+RECOMMEND_FROM_STORED_INDEX_LINES_SQL = f"""WITH {_STORED_SCORES_SQL},
+lists AS (
+  SELECT user_id, string_agg(CAST(candidate_id AS VARCHAR) || '(' || CAST(n_common AS VARCHAR) || ') ', '' ORDER BY rec_rank) AS recs
+  FROM ranked WHERE rec_rank <= 10 GROUP BY 1),
+users AS (
+  SELECT user_id FROM scores UNION SELECT account_id FROM neighbors WHERE relation = 'followee')
+SELECT u.user_id, coalesce(l.recs, '') AS recs, CAST(u.user_id AS VARCHAR) || chr(9) || coalesce(l.recs, '') AS line
+FROM users u LEFT JOIN lists l ON u.user_id = l.user_id"""

@@ -170,3 +170,146 @@ def approx_who_to_follow(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_who_to_follow(graph(spark, data_dir), 10)
 
 
+
+
+# DuckDB statements over the same tables, stating each job's result as SQL.
+# Tests run them as views named after the tables and compare results.
+
+EDGES_SQL = (
+    "edges AS (SELECT DISTINCT follower_id, followee_id FROM follow_edges "
+    "WHERE follower_id IS NOT NULL AND followee_id IS NOT NULL)"
+)
+
+DISTINCT_EDGES_SQL = f"WITH {EDGES_SQL} SELECT * FROM edges"
+
+REVERSE_EDGES_SQL = f"WITH {EDGES_SQL} SELECT followee_id AS follower_id, follower_id AS followee_id FROM edges"
+
+TAGGED_NEIGHBORS_SQL = f"""WITH {EDGES_SQL}
+SELECT followee_id AS account_id, follower_id AS neighbor_id, 'follower' AS relation FROM edges
+UNION ALL
+SELECT follower_id, followee_id, 'followee' FROM edges"""
+
+FOLLOWER_LISTS_SQL = f"""WITH {EDGES_SQL}
+SELECT followee_id AS account_id, list_sort(list(follower_id)) AS followers FROM edges GROUP BY 1"""
+
+ADJACENCY_FROM_EDGES_SQL = f"""WITH {EDGES_SQL}, lists AS (
+  SELECT follower_id AS user_id, list_sort(list(followee_id)) AS followees FROM edges GROUP BY 1)
+SELECT user_id, followees, CAST(user_id AS VARCHAR) || ' ' || array_to_string(followees, ' ') AS line FROM lists"""
+
+NEIGHBOR_INDEX_SQL = f"""WITH {EDGES_SQL},
+ins AS (SELECT followee_id AS account_id, list_sort(list(follower_id)) AS followers FROM edges GROUP BY 1),
+outs AS (SELECT follower_id AS account_id, list_sort(list(followee_id)) AS followees FROM edges GROUP BY 1)
+SELECT coalesce(ins.account_id, outs.account_id) AS account_id,
+       coalesce(followers, CAST([] AS BIGINT[])) AS followers,
+       coalesce(followees, CAST([] AS BIGINT[])) AS followees
+FROM ins FULL OUTER JOIN outs ON ins.account_id = outs.account_id"""
+
+FOLLOWER_COUNTS_SQL = f"""WITH {EDGES_SQL}
+SELECT followee_id AS account_id, count(*) AS n_followers FROM edges GROUP BY 1"""
+
+FOLLOWEE_COUNTS_SQL = f"""WITH {EDGES_SQL}
+SELECT follower_id AS user_id, count(*) AS n_followees FROM edges GROUP BY 1"""
+
+TOP_FOLLOWED_ACCOUNTS_SQL = f"""WITH {EDGES_SQL}, c AS (
+  SELECT followee_id AS account_id, count(*) AS n_followers FROM edges GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY n_followers DESC, account_id) AS INTEGER) AS follower_rank FROM c)
+SELECT * FROM r WHERE follower_rank <= 100"""
+
+MUTUAL_FOLLOWS_SQL = f"""WITH {EDGES_SQL}
+SELECT a.follower_id AS account_a, a.followee_id AS account_b FROM edges a
+JOIN edges b ON a.follower_id = b.followee_id AND a.followee_id = b.follower_id
+WHERE a.follower_id < a.followee_id"""
+
+SELF_FOLLOWS_SQL = """SELECT follower_id AS account_id, count(*) AS n_rows FROM follow_edges
+WHERE follower_id = followee_id GROUP BY 1"""
+
+DUPLICATE_EDGES_SQL = """SELECT follower_id, followee_id, count(*) AS n_rows, count(DISTINCT followed_at) AS n_distinct_times
+FROM follow_edges WHERE followee_id IS NOT NULL AND follower_id IS NOT NULL
+GROUP BY 1, 2 HAVING count(*) > 1"""
+
+PAIR_FANOUT_SQL = f"""WITH {EDGES_SQL}
+SELECT followee_id AS via_id, count(*) AS n_followers, count(*) * (count(*) - 1) AS n_pairs FROM edges GROUP BY 1"""
+
+TAGGED_SQL = f"""{EDGES_SQL}, tagged AS (
+  SELECT followee_id AS account_id, follower_id AS neighbor_id, 'follower' AS relation FROM edges
+  UNION ALL SELECT follower_id, followee_id, 'followee' FROM edges)"""
+
+CAPPED_NEIGHBORS_SQL = f"""WITH {TAGGED_SQL}, r AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY neighbor_id, relation) AS pos FROM tagged)
+SELECT account_id, neighbor_id, relation FROM r WHERE pos <= 10"""
+
+COFOLLOWER_PAIRS_SQL = f"""WITH {EDGES_SQL}
+SELECT a.follower_id AS user_id, b.follower_id AS candidate_id, a.followee_id AS via_id
+FROM edges a JOIN edges b ON a.followee_id = b.followee_id AND a.follower_id <> b.follower_id"""
+
+SCORES_SQL = f"""{EDGES_SQL}, scores AS (
+  SELECT a.follower_id AS user_id, b.follower_id AS candidate_id, count(*) AS n_common
+  FROM edges a JOIN edges b ON a.followee_id = b.followee_id AND a.follower_id <> b.follower_id
+  GROUP BY 1, 2),
+eligible AS (
+  SELECT * FROM scores s WHERE NOT EXISTS (
+    SELECT 1 FROM edges e WHERE e.follower_id = s.user_id AND e.followee_id = s.candidate_id)),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_common DESC, candidate_id) AS INTEGER) AS rec_rank
+  FROM eligible)"""
+
+COMMON_COUNTS_SQL = f"WITH {SCORES_SQL} SELECT * FROM scores"
+
+UNFOLLOWED_CANDIDATES_SQL = f"WITH {SCORES_SQL} SELECT * FROM eligible"
+
+RANKED_CANDIDATES_SQL = f"WITH {SCORES_SQL} SELECT * FROM ranked"
+
+WHO_TO_FOLLOW_SQL = f"WITH {SCORES_SQL} SELECT * FROM ranked WHERE rec_rank <= 10"
+
+WHO_TO_FOLLOW_TOP_3_SQL = f"WITH {SCORES_SQL} SELECT * FROM ranked WHERE rec_rank <= 3"
+
+RECOMMENDATION_LISTS_SQL = f"""WITH {SCORES_SQL},
+users AS (SELECT DISTINCT follower_id AS user_id FROM edges),
+lists AS (
+  SELECT user_id, list({{'rec_rank': rec_rank, 'candidate_id': candidate_id, 'n_common': n_common}} ORDER BY rec_rank) AS recs
+  FROM ranked WHERE rec_rank <= 10 GROUP BY 1)
+SELECT u.user_id, coalesce(l.recs, []) AS recs FROM users u LEFT JOIN lists l ON u.user_id = l.user_id"""
+
+WHO_TO_FOLLOW_BY_FOLLOWERS_SQL = f"""WITH {EDGES_SQL}, scores AS (
+  SELECT a.followee_id AS user_id, b.followee_id AS candidate_id, count(*) AS n_common
+  FROM edges a JOIN edges b ON a.follower_id = b.follower_id AND a.followee_id <> b.followee_id
+  GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_common DESC, candidate_id) AS INTEGER) AS rec_rank
+  FROM scores s WHERE NOT EXISTS (
+    SELECT 1 FROM edges e WHERE e.follower_id = s.user_id AND e.followee_id = s.candidate_id))
+SELECT * FROM ranked WHERE rec_rank <= 10"""
+
+CAPPED_SCORES_SQL = f"""{TAGGED_SQL},
+r AS (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY neighbor_id, relation) AS pos FROM tagged),
+capped AS (SELECT account_id, neighbor_id, relation FROM r WHERE pos <= 10),
+cscores AS (
+  SELECT a.neighbor_id AS user_id, b.neighbor_id AS candidate_id, count(*) AS n_common
+  FROM capped a JOIN capped b ON a.account_id = b.account_id AND a.neighbor_id <> b.neighbor_id
+  WHERE a.relation = 'follower' AND b.relation = 'follower' GROUP BY 1, 2),
+cranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_common DESC, candidate_id) AS INTEGER) AS rec_rank
+  FROM cscores s WHERE NOT EXISTS (
+    SELECT 1 FROM capped c WHERE c.relation = 'followee' AND c.account_id = s.user_id AND c.neighbor_id = s.candidate_id))"""
+
+RECOMMEND_FROM_CAPPED_INDEX_SQL = f"WITH {CAPPED_SCORES_SQL} SELECT * FROM cranked WHERE rec_rank <= 10"
+
+RECOMMEND_WITH_FOLLOWER_CAP_SQL = f"""WITH {EDGES_SQL},
+r AS (SELECT *, row_number() OVER (PARTITION BY followee_id ORDER BY follower_id) AS pos FROM edges),
+kept AS (SELECT follower_id, followee_id FROM r WHERE pos <= 10),
+scores AS (
+  SELECT a.follower_id AS user_id, b.follower_id AS candidate_id, count(*) AS n_common
+  FROM kept a JOIN kept b ON a.followee_id = b.followee_id AND a.follower_id <> b.follower_id GROUP BY 1, 2),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY user_id ORDER BY n_common DESC, candidate_id) AS INTEGER) AS rec_rank
+  FROM scores s WHERE NOT EXISTS (
+    SELECT 1 FROM edges e WHERE e.follower_id = s.user_id AND e.followee_id = s.candidate_id))
+SELECT * FROM ranked WHERE rec_rank <= 10"""
+
+CAP_CHANGED_RECOMMENDATIONS_SQL = f"""WITH {SCORES_SQL}, {CAPPED_SCORES_SQL.replace(EDGES_SQL + ", ", "", 1)},
+x AS (SELECT * FROM ranked WHERE rec_rank <= 10),
+c AS (SELECT * FROM cranked WHERE rec_rank <= 10)
+SELECT coalesce(x.user_id, c.user_id) AS user_id, coalesce(x.candidate_id, c.candidate_id) AS candidate_id,
+       x.n_common AS exact_n, x.rec_rank AS exact_rank, c.n_common AS capped_n, c.rec_rank AS capped_rank
+FROM x FULL OUTER JOIN c ON x.user_id = c.user_id AND x.candidate_id = c.candidate_id
+WHERE x.n_common IS DISTINCT FROM c.n_common OR x.rec_rank IS DISTINCT FROM c.rec_rank"""

@@ -130,3 +130,27 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+# DuckDB statement stating the two-step run's final lines as SQL, over the
+# adjacency_lines table; tests compare the run with it.
+WHO_TO_FOLLOW_FROM_ADJACENCY_LINES_SQL = r"""WITH toks AS (
+  SELECT regexp_extract_all(value, '[^ \t\n\r\f]+') AS t FROM adjacency_lines),
+checked AS (
+  SELECT t, len(t) AS n,
+    list_bool_and(list_transform(t, lambda x: regexp_full_match(x, '[+-]?[0-9]+') AND TRY_CAST(x AS BIGINT) IS NOT NULL)) AS ok
+  FROM toks),
+valid AS (SELECT list_transform(t, lambda x: CAST(x AS BIGINT)) AS ids FROM checked WHERE n > 0 AND ok),
+edges AS (SELECT DISTINCT ids[1] AS follower_id, unnest(ids[2:]) AS followee_id FROM valid),
+scores AS (
+  SELECT a.follower_id AS user_id, b.follower_id AS candidate_id, count(*) AS n_common
+  FROM edges a JOIN edges b ON a.followee_id = b.followee_id AND a.follower_id <> b.follower_id GROUP BY 1, 2),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY n_common DESC, candidate_id) AS rec_rank
+  FROM scores s WHERE NOT EXISTS (
+    SELECT 1 FROM edges e WHERE e.follower_id = s.user_id AND e.followee_id = s.candidate_id)),
+lists AS (
+  SELECT user_id, string_agg(CAST(candidate_id AS VARCHAR) || '(' || CAST(n_common AS VARCHAR) || ') ', '' ORDER BY rec_rank) AS recs
+  FROM ranked WHERE rec_rank <= 10 GROUP BY 1),
+users AS (SELECT DISTINCT follower_id AS user_id FROM edges)
+SELECT u.user_id, coalesce(l.recs, '') AS recs FROM users u LEFT JOIN lists l ON u.user_id = l.user_id"""

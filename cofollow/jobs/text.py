@@ -77,3 +77,25 @@ def approx_distinct_words(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """About the hundred most frequent post words, from one pass with bounded memory."""
     return S.approx_top_words(posts(spark, data_dir), "body", 100)
+
+
+# DuckDB statements over the same tables, stating each job's result as SQL.
+# Tests run them as views named after the tables and compare results.
+
+# Tokens: maximal runs of characters other than space, tab, LF, CR, form feed.
+_POST_TOKENS = r"""toks AS (SELECT post_id, lang, unnest(regexp_extract_all(body, '[^ \t\n\r\f]+')) AS word FROM posts)"""
+
+POST_TOKENS_SQL = f"WITH {_POST_TOKENS} SELECT post_id, word FROM toks"
+
+WORD_COUNT_SQL = f"WITH {_POST_TOKENS} SELECT word, count(*) AS n FROM toks GROUP BY 1"
+
+WORD_COUNT_LINES_SQL = f"WITH {_POST_TOKENS} SELECT word, word || chr(9) || CAST(count(*) AS VARCHAR) AS line FROM toks GROUP BY 1"
+
+TOP_WORDS_SQL = f"""WITH {_POST_TOKENS}, c AS (SELECT word, count(*) AS n FROM toks GROUP BY 1),
+r AS (SELECT *, CAST(row_number() OVER (ORDER BY n DESC, encode(word)) AS INTEGER) AS word_rank FROM c)
+SELECT * FROM r WHERE word_rank <= 100"""
+
+WORD_COUNT_BY_LANG_SQL = f"WITH {_POST_TOKENS} SELECT lang, word, count(*) AS n FROM toks GROUP BY 1, 2"
+
+DOCUMENT_WORD_COUNT_SQL = r"""SELECT word, count(*) AS n FROM (
+  SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents) GROUP BY 1"""
