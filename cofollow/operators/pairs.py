@@ -36,10 +36,14 @@ def with_blocks(edges: DataFrame, hub_block: int = HUB_BLOCK) -> DataFrame:
     )
 
 
-def cofollower_pairs(edges: DataFrame, hub_block: int | None = HUB_BLOCK) -> DataFrame:
+def cofollower_pairs(
+    edges: DataFrame, hub_block: int | None = HUB_BLOCK, users: DataFrame | None = None
+) -> DataFrame:
     """Every ordered pair of distinct users following the same account, once per account.
 
     Returns ``(user_id, candidate_id, via_id)``. ``edges`` must be distinct.
+    ``users`` (a ``user_id`` column) restricts the pairs to those users, for
+    refreshing only the users a change affects.
 
     With ``hub_block`` set, an account with ``d`` followers is cut into
     ``s = ceil(d / hub_block)`` blocks on each side of the join: a follower
@@ -50,7 +54,7 @@ def cofollower_pairs(edges: DataFrame, hub_block: int | None = HUB_BLOCK) -> Dat
     """
     followers = edges.select(F.col("follower_id").alias("member_id"), F.col("followee_id").alias("via_id"))
     if hub_block is None:
-        left = followers.select(F.col("member_id").alias("user_id"), "via_id")
+        left = _only(followers.select(F.col("member_id").alias("user_id"), "via_id"), users)
         right = followers.select(F.col("member_id").alias("candidate_id"), "via_id")
         return left.join(right, "via_id", "inner").where(F.col("user_id") != F.col("candidate_id")).select(
             "user_id", "candidate_id", "via_id"
@@ -58,11 +62,14 @@ def cofollower_pairs(edges: DataFrame, hub_block: int | None = HUB_BLOCK) -> Dat
 
     blocked = with_blocks(edges, hub_block)
     every_block = F.explode(F.sequence(F.lit(0), F.col("s") - 1))
-    left = blocked.select(
-        F.col("member_id").alias("user_id"),
-        "via_id",
-        F.col("block").alias("left_block"),
-        every_block.alias("right_block"),
+    left = _only(
+        blocked.select(
+            F.col("member_id").alias("user_id"),
+            "via_id",
+            F.col("block").alias("left_block"),
+            every_block.alias("right_block"),
+        ),
+        users,
     )
     right = blocked.select(
         F.col("member_id").alias("candidate_id"),
@@ -77,6 +84,10 @@ def cofollower_pairs(edges: DataFrame, hub_block: int | None = HUB_BLOCK) -> Dat
     )
 
 
+def _only(left: DataFrame, users: DataFrame | None) -> DataFrame:
+    return left if users is None else left.join(users.select("user_id"), "user_id", "left_semi")
+
+
 def common_counts(pairs: DataFrame) -> DataFrame:
     """Shared followed accounts per ordered pair: ``(user_id, candidate_id, n_common)``.
 

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from cofollow.jobs import files, graph, recommender, text
+from cofollow.jobs import files, graph, incremental, recommender, streams, text
 from tests.conftest import duck, rows_of, sql_rows
 
 CASES = [
@@ -62,6 +62,13 @@ CASES = [
     ("top_words", text.top_words, text.TOP_WORDS_SQL),
     ("word_count_by_lang", text.word_count_by_lang, text.WORD_COUNT_BY_LANG_SQL),
     ("document_word_count", text.document_word_count, text.DOCUMENT_WORD_COUNT_SQL),
+    ("merge_follow_edges", incremental.merge_follow_edges, incremental.MERGE_FOLLOW_EDGES_SQL),
+    ("refresh_word_count", incremental.refresh_word_count, incremental.REFRESH_WORD_COUNT_SQL),
+    ("refresh_recommendations", incremental.refresh_recommendations, incremental.REFRESH_RECOMMENDATIONS_SQL),
+    ("streaming_distinct_edges", streams.streaming_distinct_edges, streams.STREAMING_DISTINCT_EDGES_SQL),
+    ("streaming_follower_counts", streams.streaming_follower_counts, streams.STREAMING_FOLLOWER_COUNTS_SQL),
+    ("streaming_word_count", streams.streaming_word_count, streams.STREAMING_WORD_COUNT_SQL),
+    ("streaming_who_to_follow", streams.streaming_who_to_follow, streams.STREAMING_WHO_TO_FOLLOW_SQL),
 ]
 
 FOLDERS = ["sf0.01", "odd"]
