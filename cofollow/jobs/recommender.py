@@ -96,7 +96,7 @@ def recommend_step(spark: SparkSession, attempt: str, final: str, k: int = 10) -
     write_lines(rows, final, order_by=[F.col("user_id")])
     parts = F.split(F.col("value"), "\t", 2)
     return spark.read.text(final).select(
-        F.element_at(parts, 1).cast("long").alias("user_id"), F.element_at(parts, 2).alias("recs")
+        F.get(parts, 0).cast("long").alias("user_id"), F.get(parts, 1).alias("recs")
     )
 
 

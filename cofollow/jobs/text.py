@@ -30,7 +30,7 @@ def read_word_count_lines(spark: SparkSession, path: str) -> DataFrame:
     """Parse ``word<TAB>n`` lines back into ``(word, n)``."""
     parts = F.split(F.col("value"), "\t")
     return spark.read.text(path).select(
-        F.element_at(parts, 1).alias("word"), F.element_at(parts, 2).cast("long").alias("n")
+        F.get(parts, 0).alias("word"), F.get(parts, 1).cast("long").alias("n")
     )
 
 

@@ -54,7 +54,7 @@ def parse_adjacency(lines: DataFrame, on_error: str = "fail", value: str = "valu
             ),
         )
     return parsed.select(
-        F.element_at("_ids", 1).alias("user_id"),
+        F.get("_ids", 0).alias("user_id"),
         F.slice("_ids", 2, F.greatest(F.col("_n") - 1, F.lit(0))).alias("followees"),
     )
 
