@@ -63,11 +63,16 @@ def _start(writer, checkpoint: str, until_caught_up: bool) -> StreamingQuery:
 
 
 def distinct_edges_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, until_caught_up: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    until_caught_up: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct follow to ``output`` the first time it arrives."""
     _prefer_rocksdb(spark)
-    edges = read_follow_stream(spark, source).select("follower_id", "followee_id").dropDuplicates(
+    edges = read_follow_stream(spark, source, files_per_batch).select("follower_id", "followee_id").dropDuplicates(
         ["follower_id", "followee_id"]
     )
     writer = edges.writeStream.format("parquet").outputMode("append").option("path", output)
@@ -82,12 +87,17 @@ def _upsert_sink(root: str, keys: list[str]):
 
 
 def follower_counts_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, until_caught_up: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    until_caught_up: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep ``account_id -> n_followers`` (distinct followers so far) in an upsert log at ``output``."""
     _prefer_rocksdb(spark)
     counts = (
-        read_follow_stream(spark, source)
+        read_follow_stream(spark, source, files_per_batch)
         .select("follower_id", "followee_id")
         .dropDuplicates(["follower_id", "followee_id"])
         .groupBy(F.col("followee_id").alias("account_id"))
@@ -98,12 +108,17 @@ def follower_counts_stream(
 
 
 def word_count_stream(
-    spark: SparkSession, source: str, output: str, checkpoint: str, until_caught_up: bool = True
+    spark: SparkSession,
+    source: str,
+    output: str,
+    checkpoint: str,
+    until_caught_up: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep ``word -> n`` over every arriving post in an upsert log at ``output``."""
     _prefer_rocksdb(spark)
     counts = (
-        read_post_stream(spark, source)
+        read_post_stream(spark, source, files_per_batch)
         .select(F.explode(tokenize("body")).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -113,7 +128,13 @@ def word_count_stream(
 
 
 def who_to_follow_stream(
-    spark: SparkSession, source: str, store: str, checkpoint: str, k: int = 10, until_caught_up: bool = True
+    spark: SparkSession,
+    source: str,
+    store: str,
+    checkpoint: str,
+    k: int = 10,
+    until_caught_up: bool = True,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep each user's top-``k`` list current in ``store`` as follow rows arrive.
 
@@ -124,7 +145,7 @@ def who_to_follow_stream(
     def apply(batch: DataFrame, batch_id: int) -> None:
         apply_edge_batch(batch.sparkSession, store, batch, int(batch_id), k)
 
-    writer = read_follow_stream(spark, source).writeStream.foreachBatch(apply)
+    writer = read_follow_stream(spark, source, files_per_batch).writeStream.foreachBatch(apply)
     return _start(writer, checkpoint, until_caught_up)
 
 
@@ -132,12 +153,3 @@ def read_counts(spark: SparkSession, output: str, keys: list[str], schema: str)
     """The current table of a counts upsert log."""
     return C.read_upserts(spark, output, keys, schema)
 
-
-__all__ = [
-    "distinct_edges_stream",
-    "follower_counts_stream",
-    "read_counts",
-    "read_recommendations",
-    "who_to_follow_stream",
-    "word_count_stream",
-]
