@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 # Followers per join task above which an account's pairs are spread over
 # several tasks. A hub with d followers is cut into ceil(d / HUB_BLOCK)
 # blocks per side, so each task pairs at most about HUB_BLOCK x HUB_BLOCK rows.
-HUB_BLOCK = 2048
+HUB_BLOCK = 512
 
 _SALT_SEED = 17
 
@@ -54,8 +54,9 @@ def cofollower_pairs(
     """
     followers = edges.select(F.col("follower_id").alias("member_id"), F.col("followee_id").alias("via_id"))
     if hub_block is None:
-        left = _only(followers.select(F.col("member_id").alias("user_id"), "via_id"), users)
-        right = followers.select(F.col("member_id").alias("candidate_id"), "via_id")
+        n = _join_partitions(edges)
+        left = _only(followers.select(F.col("member_id").alias("user_id"), "via_id"), users).repartition(n, "via_id")
+        right = followers.select(F.col("member_id").alias("candidate_id"), "via_id").repartition(n, "via_id")
         return left.join(right, "via_id", "inner").where(F.col("user_id") != F.col("candidate_id")).select(
             "user_id", "candidate_id", "via_id"
         )
@@ -77,13 +78,27 @@ def cofollower_pairs(
         every_block.alias("left_block"),
         F.col("block").alias("right_block"),
     )
+    n = _join_partitions(edges)
+    keys = ["via_id", "left_block", "right_block"]
     return (
-        left.join(right, ["via_id", "left_block", "right_block"], "inner")
+        left.repartition(n, *keys)
+        .join(right.repartition(n, *keys), keys, "inner")
         .where(F.col("user_id") != F.col("candidate_id"))
         .select("user_id", "candidate_id", "via_id")
     )
 
 
+def _join_partitions(edges: DataFrame) -> int:
+    """Partitions of the pair join: the session's shuffle partition count.
+
+    The join's input is the small edge table and its output the large pair
+    set, so adaptive execution, which sizes partitions by input, would merge
+    the input into a few partitions and leave the pair work to a few tasks.
+    A fixed count keeps the pair generation spread over the cluster.
+    """
+    return int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _only(left: DataFrame, users: DataFrame | None) -> DataFrame:
     return left if users is None else left.join(users.select("user_id"), "user_id", "left_semi")
 

@@ -26,6 +26,35 @@ def rank_candidates(scores: DataFrame, score: str = "n_common") -> DataFrame:
     return scores.withColumn("rec_rank", F.row_number().over(candidate_order(score)).cast("int"))
 
 
+def rank_candidates_spread(scores: DataFrame, score: str = "n_common", partitions: int | None = None) -> DataFrame:
+    """Like :func:`rank_candidates`, but no user's candidates need fit in one task.
+
+    Without a top-k cut, a window keeps each user's whole candidate list in one
+    task, and one user may have a candidate list as long as the user table.
+    Here the rows are range-partitioned on ``(user_id, score desc,
+    candidate_id)``, so a long list is split over consecutive partitions, and
+    sorted within each. A row's rank is its position in its partition's run of
+    that user plus the lengths of the user's runs in earlier partitions; the
+    run lengths form a small table with one row per user and partition.
+    """
+    n = partitions or int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col("user_id"), F.desc(score), F.col("candidate_id")]
+    ordered = (
+        scores.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_seq", F.monotonically_increasing_id())
+    )
+    runs = ordered.groupBy("user_id", "_part").agg(
+        F.count(F.lit(1)).alias("_len"), F.min("_seq").alias("_first")
+    )
+    earlier = Window.partitionBy("user_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = runs.withColumn("_before", F.coalesce(F.sum("_len").over(earlier), F.lit(0)))
+    ranked = ordered.join(offsets.select("user_id", "_part", "_first", "_before"), ["user_id", "_part"], "inner")
+    rank = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    return ranked.withColumn("rec_rank", rank).drop("_part", "_seq", "_first", "_before")
+
+
 def top_k(ranked: DataFrame, k: int = 10) -> DataFrame:
     """Keep ranks up to ``k``; ties at the cut are not extended."""
     return ranked.where(F.col("rec_rank") <= k)

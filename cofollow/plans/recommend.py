@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cofollow.operators.edges import reverse_edges, split_neighbors, tag_neighbors
 from cofollow.operators.pairs import HUB_BLOCK, cofollower_pairs, common_counts, exclude_followed, with_blocks
-from cofollow.operators.ranking import cap_neighbors, rank_candidates, rank_top_k
+from cofollow.operators.ranking import cap_neighbors, rank_candidates_spread, rank_top_k
 
 REC_COLUMNS = ["user_id", "candidate_id", "n_common", "rec_rank"]
 
@@ -27,8 +27,12 @@ def scored_candidates(edges: DataFrame, hub_block: int | None = HUB_BLOCK) -> Da
 
 
 def ranked_candidates(edges: DataFrame, hub_block: int | None = HUB_BLOCK) -> DataFrame:
-    """Every eligible candidate with its rank, no cut."""
-    return rank_candidates(scored_candidates(edges, hub_block)).select(*REC_COLUMNS)
+    """Every eligible candidate with its rank, no cut.
+
+    Ranked with :func:`rank_candidates_spread`, so a user who shares followed
+    accounts with everybody does not end up in a single task.
+    """
+    return rank_candidates_spread(scored_candidates(edges, hub_block)).select(*REC_COLUMNS)
 
 
 def who_to_follow(edges: DataFrame, k: int = 10, hub_block: int | None = HUB_BLOCK) -> DataFrame:

@@ -82,6 +82,9 @@ def test_word_count_store(spark):
 
 
 def test_recommendations_refresh_rewrites_only_changed_users(spark, follows):
+    # Users 50 and 51 recommend each other from day 1 on; later days leave them alone.
+    quiet = spark.createDataFrame([(50, 60, T0, T0, None), (51, 60, T0, T0, None)], FOLLOW_SCHEMA)
+    follows = follows.unionByName(quiet)
     store = fresh_dir(spark, "test-rec-store")
     RF.refresh_recommendation_batches(spark, follows.where(F.col("ingested_at") < F.lit(T0 + DAY)), store)
     table = RF.refresh_recommendation_batches(spark, follows, store)
@@ -91,6 +94,7 @@ def test_recommendations_refresh_rewrites_only_changed_users(spark, follows):
     touched_last = {r["user_id"] for r in spark.read.parquet(f"{versions[-1][1]}/touched").collect()}
     users = {r["follower_id"] for r in distinct_edges(follows).collect()}
     assert touched_last < users
+    assert {50, 51} <= users - touched_last
 
 
 def _land(spark, rows, folder, name):
