@@ -165,6 +165,12 @@ def cap_changed_recommendations(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
+def recommendation_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each who-to-follow row with the followed accounts the user and candidate share."""
+    edges = graph(spark, data_dir)
+    return R.recommendation_reasons(R.who_to_follow(edges, 10), edges)
+
+
 def approx_who_to_follow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who-to-follow with hub followers sampled, so hub work grows linearly."""
     return R.approx_who_to_follow(graph(spark, data_dir), 10)
@@ -261,6 +267,14 @@ RANKED_CANDIDATES_SQL = f"WITH {SCORES_SQL} SELECT * FROM ranked"
 
 WHO_TO_FOLLOW_SQL = f"WITH {SCORES_SQL} SELECT * FROM ranked WHERE rec_rank <= 10"
 
+RECOMMENDATION_REASONS_SQL = f"""WITH {SCORES_SQL},
+top AS (SELECT * FROM ranked WHERE rec_rank <= 10)
+SELECT t.user_id, t.candidate_id, t.n_common, t.rec_rank, list_sort(list(a.followee_id)) AS shared
+FROM top t
+JOIN edges a ON a.follower_id = t.user_id
+JOIN edges b ON b.follower_id = t.candidate_id AND b.followee_id = a.followee_id
+GROUP BY 1, 2, 3, 4"""
+
 WHO_TO_FOLLOW_TOP_3_SQL = f"WITH {SCORES_SQL} SELECT * FROM ranked WHERE rec_rank <= 3"
 
 RECOMMENDATION_LISTS_SQL = f"""WITH {SCORES_SQL},

@@ -54,7 +54,7 @@ def cofollower_pairs(
     """
     followers = edges.select(F.col("follower_id").alias("member_id"), F.col("followee_id").alias("via_id"))
     if hub_block is None:
-        n = _join_partitions(edges)
+        n = pair_join_partitions(edges)
         left = _only(followers.select(F.col("member_id").alias("user_id"), "via_id"), users).repartition(n, "via_id")
         right = followers.select(F.col("member_id").alias("candidate_id"), "via_id").repartition(n, "via_id")
         return left.join(right, "via_id", "inner").where(F.col("user_id") != F.col("candidate_id")).select(
@@ -78,7 +78,7 @@ def cofollower_pairs(
         every_block.alias("left_block"),
         F.col("block").alias("right_block"),
     )
-    n = _join_partitions(edges)
+    n = pair_join_partitions(edges)
     keys = ["via_id", "left_block", "right_block"]
     return (
         left.repartition(n, *keys)
@@ -88,7 +88,7 @@ def cofollower_pairs(
     )
 
 
-def _join_partitions(edges: DataFrame) -> int:
+def pair_join_partitions(edges: DataFrame) -> int:
     """Partitions of the pair join: the session's shuffle partition count.
 
     The join's input is the small edge table and its output the large pair

@@ -14,7 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.operators.edges import reverse_edges, split_neighbors, tag_neighbors
-from cofollow.operators.pairs import HUB_BLOCK, cofollower_pairs, common_counts, exclude_followed, with_blocks
+from cofollow.operators.pairs import (
+    HUB_BLOCK,
+    cofollower_pairs,
+    common_counts,
+    exclude_followed,
+    pair_join_partitions,
+    with_blocks,
+)
 from cofollow.operators.ranking import cap_neighbors, rank_candidates_spread, rank_top_k
 
 REC_COLUMNS = ["user_id", "candidate_id", "n_common", "rec_rank"]
@@ -103,6 +110,33 @@ def approx_who_to_follow(
         F.explode(F.sequence(F.lit(0), F.col("s") - 1)).alias("block"),
     )
     users = blocked.select(F.col("member_id").alias("user_id"), "via_id", "block")
-    pairs = users.join(sampled, ["via_id", "block"], "inner").where(F.col("user_id") != F.col("candidate_id"))
+    n = pair_join_partitions(edges)
+    keys = ["via_id", "block"]
+    pairs = (
+        users.repartition(n, *keys)
+        .join(sampled.repartition(n, *keys), keys, "inner")
+        .where(F.col("user_id") != F.col("candidate_id"))
+    )
     scores = pairs.groupBy("user_id", "candidate_id").agg(F.sum("w").alias("n_common"))
     return rank_top_k(exclude_followed(scores, edges), k).select(*REC_COLUMNS)
+
+
+def recommendation_reasons(recs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each recommendation row with ``shared``: the accounts both follow, ascending.
+
+    The list has ``n_common`` entries. The user's follows are joined to its
+    ranked rows (at most ``k`` per user) and kept where the candidate follows
+    the same account, so the work is ``k`` times the user's out-degree; a user
+    who follows a great many accounts is the large side of that join, which
+    adaptive execution splits across tasks.
+    """
+    mine = edges.select(F.col("follower_id").alias("user_id"), F.col("followee_id").alias("via_id"))
+    theirs = edges.select(F.col("follower_id").alias("candidate_id"), F.col("followee_id").alias("via_id"))
+    shared = (
+        recs.select("user_id", "candidate_id")
+        .join(mine, "user_id", "inner")
+        .join(theirs, ["candidate_id", "via_id"], "left_semi")
+        .groupBy("user_id", "candidate_id")
+        .agg(F.sort_array(F.collect_list("via_id")).alias("shared"))
+    )
+    return recs.join(shared, ["user_id", "candidate_id"], "inner").select(*REC_COLUMNS, "shared")

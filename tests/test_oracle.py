@@ -34,6 +34,7 @@ CASES = [
     ("ranked_candidates", graph.ranked_candidates, graph.RANKED_CANDIDATES_SQL),
     ("who_to_follow", graph.who_to_follow, graph.WHO_TO_FOLLOW_SQL),
     ("who_to_follow_top_3", graph.who_to_follow_top_3, graph.WHO_TO_FOLLOW_TOP_3_SQL),
+    ("recommendation_reasons", graph.recommendation_reasons, graph.RECOMMENDATION_REASONS_SQL),
     ("recommendation_lists", graph.recommendation_lists, graph.RECOMMENDATION_LISTS_SQL),
     ("who_to_follow_by_followers", graph.who_to_follow_by_followers, graph.WHO_TO_FOLLOW_BY_FOLLOWERS_SQL),
     ("recommend_from_capped_index", graph.recommend_from_capped_index, graph.RECOMMEND_FROM_CAPPED_INDEX_SQL),
