@@ -99,7 +99,7 @@ def recommendation_lists(recs: DataFrame, users: DataFrame | None = None) -> Dat
         "user_id", F.struct("rec_rank", "candidate_id", "n_common").alias("entry")
     )
     if users is not None:
-        blank = users.select("user_id", F.lit(None).cast(ENTRY_TYPE).alias("entry"))
+        blank = users.select("user_id").distinct().select("user_id", F.lit(None).cast(ENTRY_TYPE).alias("entry"))
         entries = entries.unionByName(blank)
     return entries.groupBy("user_id").agg(F.sort_array(F.collect_list("entry")).alias("recs"))
 

@@ -144,7 +144,10 @@ def apply_edge_batch(
         .select(F.col("follower_id").alias("user_id"))
         .distinct()
     )
-    new_recs = recommendations_for(merged, affected, k)
+    # The affected users' new lists are written once and read back, so the
+    # comparison and the commit below do not each recompute the scoring.
+    recommendations_for(merged, affected, k).write.parquet(f"{folder}/candidates")
+    new_recs = spark.read.parquet(f"{folder}/candidates")
     current = C.read_upserts(spark, f"{store}/recs", ["user_id"], REC_SCHEMA).join(affected, "user_id", "left_semi")
     row_cols = ["user_id", "candidate_id", "n_common", "rec_rank"]
     changed = (
@@ -154,9 +157,9 @@ def apply_edge_batch(
         .select("user_id")
         .distinct()
     )
-    C.write_upserts(
-        spark, f"{store}/recs", batch_key, new_recs.join(changed, "user_id", "left_semi"), changed
-    )
+    changed.write.parquet(f"{folder}/changed")
+    changed = spark.read.parquet(f"{folder}/changed")
+    C.write_upserts(spark, f"{store}/recs", batch_key, new_recs.join(changed, "user_id", "left_semi"), changed)
     C.mark_done(spark, folder, batch_key)
 
 

@@ -172,3 +172,14 @@ def test_cap_order_puts_followee_before_follower(spark):
     got = sorted((r["neighbor_id"], r["relation"]) for r in kept)
     assert got[:2] == [(1, "followee"), (1, "follower")]
     assert len(got) == 10 and max(n for n, _ in got) == 27
+
+
+def test_spread_ranking_splits_a_long_list(spark):
+    from cofollow.operators.ranking import rank_candidates, rank_candidates_spread
+
+    # User 1 has 3,000 candidates; users 2 and 3 a few, with tied scores.
+    rows = [(1, v, v % 7) for v in range(2, 3002)] + [(2, 5, 1), (2, 4, 1), (2, 9, 3), (3, 1, 1)]
+    scores = spark.createDataFrame(rows, "user_id bigint, candidate_id bigint, n_common bigint").repartition(5)
+    spread = rank_candidates_spread(scores, partitions=7)
+    window = rank_candidates(scores)
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, window.collect()))
