@@ -44,6 +44,18 @@ def write_lines(df: DataFrame, path: str, line: str = "line", order_by: list[Col
     out.select(F.col(line).alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_key_value(
+    df: DataFrame, key: str, value: Column | str, path: str, ordered: bool = False
+) -> None:
+    """Write ``key<TAB>value`` lines to ``path``, which must not exist.
+
+    With ``ordered=True`` the lines are sorted by the typed key: numbers
+    numerically, text by its UTF-8 bytes.
+    """
+    lines = df.select(F.col(key), key_value_line(key, value).alias("line"))
+    write_lines(lines, path, order_by=[F.col(key)] if ordered else None)
+
+
 def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read back lines written by :func:`write_lines`, in file order within each part."""
     return spark.read.text(path)

@@ -107,3 +107,22 @@ def test_tokens_never_empty(spark):
     df = spark.createDataFrame([(" \t a  b \n",)], "body string")
     words = word_count(df, "body").where(F.length("word") == 0).count()
     assert words == 0
+
+
+def test_text_files_round_trip(spark):
+    from cofollow.operators.words import word_count_lines
+    from cofollow.sources.lines import read_lines, write_key_value
+    from cofollow.workdir import fresh_dir
+
+    base = fresh_dir(spark, "test-text")
+    # Made-up adjacency export: CRLF endings, a blank line and a bad line.
+    src = spark.createDataFrame([("1 2 3\r",), ("",), ("2 3",), ("x 1",)], "value string")
+    src.coalesce(1).write.text(f"{base}/in")
+    lines = read_lines(spark, f"{base}/in")
+    assert lines.where(F.col("file_name").endswith(".txt")).count() == 4
+    edges = sorted(tuple(r) for r in adjacency_edges(lines, on_error="drop").collect())
+    assert edges == [(1, 2), (1, 3), (2, 3)]
+    counts = word_count(spark.createDataFrame([("b a a",)], "body string"), "body")
+    write_key_value(counts, "word", "n", f"{base}/counts", ordered=True)
+    assert [r["value"] for r in spark.read.text(f"{base}/counts").collect()] == ["a\t2", "b\t1"]
+    assert sorted(r["line"] for r in word_count_lines(counts).collect()) == ["a\t2", "b\t1"]
