@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from cofollow.functions.text import format_list
 from cofollow.operators.edges import distinct_edges, edges_from_neighbors, follower_lists, tag_neighbors
 from cofollow.operators.edges import split_neighbors
-from cofollow.operators.pairs import cofollower_pairs, common_counts, exclude_followed
-from cofollow.operators.ranking import cap_neighbors, rank_top_k, recommendation_lists, render_recs
+from cofollow.operators.ranking import cap_neighbors, recommendation_lists, render_recs
 from cofollow.plans.recommend import recommend_from_neighbors, who_to_follow
+from cofollow.plans.topk import top_candidates
 from cofollow.sources import adjacency as A
 from cofollow.sources import signed_index as SI
 from cofollow.sources.lines import write_lines
@@ -170,9 +170,16 @@ def recommend_from_stored_index_lines(spark: SparkSession, data_dir: str, out_di
     """
     out = out_dir or fresh_dir(spark, "stored_index_recs")
     scoring, followed = split_neighbors(SI.parse_signed_index(_index_lines(spark, data_dir)))
-    scores = common_counts(cofollower_pairs(scoring))
-    recs = rank_top_k(exclude_followed(scores, followed), 10)
-    users = scores.select("user_id").unionByName(followed.select(F.col("follower_id").alias("user_id")))
+    recs = top_candidates(scoring, followed, 10)
+    # Users of a counted pair: followers of an account with at least two followers.
+    shared = scoring.join(
+        scoring.groupBy("followee_id").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") >= 2),
+        "followee_id",
+        "left_semi",
+    )
+    users = shared.select(F.col("follower_id").alias("user_id")).unionByName(
+        followed.select(F.col("follower_id").alias("user_id"))
+    )
     rows = render_recs(recommendation_lists(recs, users))
     write_lines(rows, out, order_by=[F.col("user_id")])
     return read_rec_lines(spark, out)

@@ -26,8 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow.operators.edges import split_neighbors
-from cofollow.operators.pairs import common_counts, cofollower_pairs, exclude_followed
-from cofollow.operators.ranking import rank_top_k, recommendation_lists, render_recs
+from cofollow.operators.ranking import recommendation_lists, render_recs
+from cofollow.plans.topk import top_candidates
 from cofollow.sources import adjacency as A
 from cofollow.sources import signed_index as SI
 from cofollow.sources.lines import read_lines, write_lines
@@ -90,9 +90,8 @@ def recommend_step(spark: SparkSession, attempt: str, final: str, k: int = 10) -
     other = spark.read.parquet(f"{attempt}/{OTHER_EDGES}")
     scoring = scoring.unionByName(other)
     followed = followed.unionByName(other)
-    scores = exclude_followed(common_counts(cofollower_pairs(scoring)), followed)
     users = followed.select(F.col("follower_id").alias("user_id")).distinct()
-    rows = render_recs(recommendation_lists(rank_top_k(scores, k), users))
+    rows = render_recs(recommendation_lists(top_candidates(scoring, followed, k), users))
     write_lines(rows, final, order_by=[F.col("user_id")])
     parts = F.split(F.col("value"), "\t", 2)
     return spark.read.text(final).select(

@@ -7,7 +7,7 @@ user with candidates in every partition ships at most ``k`` rows per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofollow.functions.text import format_list, format_rec
@@ -26,33 +26,38 @@ def rank_candidates(scores: DataFrame, score: str = "n_common") -> DataFrame:
     return scores.withColumn("rec_rank", F.row_number().over(candidate_order(score)).cast("int"))
 
 
-def rank_candidates_spread(scores: DataFrame, score: str = "n_common", partitions: int | None = None) -> DataFrame:
-    """Like :func:`rank_candidates`, but no user's candidates need fit in one task.
-
-    Without a top-k cut, a window keeps each user's whole candidate list in one
-    task, and one user may have a candidate list as long as the user table.
-    Here the rows are range-partitioned on ``(user_id, score desc,
-    candidate_id)``, so a long list is split over consecutive partitions, and
-    sorted within each. A row's rank is its position in its partition's run of
-    that user plus the lengths of the user's runs in earlier partitions; the
-    run lengths form a small table with one row per user and partition.
+def number_within(
+    df: DataFrame, by: list[str], order: list[Column], out: str, partitions: int | None = None
+) -> DataFrame:
+    """Number the rows of each ``by`` group 1, 2, ... in ``order``, without one task per group.
+
+    A window keeps each group in one task, and one group may be as large as the
+    whole table. Here the rows are range-partitioned on ``by`` then ``order``,
+    so a large group is split over consecutive partitions, and sorted within
+    each. A row's number is its position in its partition's run of the group
+    plus the lengths of the group's runs in earlier partitions; run lengths
+    form a small table with one row per group and partition. ``order`` must
+    make rows unique within a group.
     """
-    n = partitions or int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col("user_id"), F.desc(score), F.col("candidate_id")]
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(c) for c in by] + list(order)
     ordered = (
-        scores.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        df.repartitionByRange(n, *keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
     )
-    runs = ordered.groupBy("user_id", "_part").agg(
-        F.count(F.lit(1)).alias("_len"), F.min("_seq").alias("_first")
-    )
-    earlier = Window.partitionBy("user_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = ordered.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_len"), F.min("_seq").alias("_first"))
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.withColumn("_before", F.coalesce(F.sum("_len").over(earlier), F.lit(0)))
-    ranked = ordered.join(offsets.select("user_id", "_part", "_first", "_before"), ["user_id", "_part"], "inner")
-    rank = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
-    return ranked.withColumn("rec_rank", rank).drop("_part", "_seq", "_first", "_before")
+    numbered = ordered.join(offsets.select(*by, "_part", "_first", "_before"), [*by, "_part"], "inner")
+    position = (F.col("_before") + F.col("_seq") - F.col("_first") + 1).cast("int")
+    return numbered.withColumn(out, position).drop("_part", "_seq", "_first", "_before")
+
+
+def rank_candidates_spread(scores: DataFrame, score: str = "n_common", partitions: int | None = None) -> DataFrame:
+    """Like :func:`rank_candidates`, but no user's candidates need fit in one task (see :func:`number_within`)."""
+    return number_within(scores, ["user_id"], [F.desc(score), F.asc("candidate_id")], "rec_rank", partitions)
 
 
 def top_k(ranked: DataFrame, k: int = 10) -> DataFrame:

@@ -23,6 +23,7 @@ from cofollow.operators.pairs import (
     with_blocks,
 )
 from cofollow.operators.ranking import cap_neighbors, rank_candidates_spread, rank_top_k
+from cofollow.plans.topk import HEAVY_DEGREE, top_candidates
 
 REC_COLUMNS = ["user_id", "candidate_id", "n_common", "rec_rank"]
 
@@ -42,15 +43,17 @@ def ranked_candidates(edges: DataFrame, hub_block: int | None = HUB_BLOCK) -> Da
     return rank_candidates_spread(scored_candidates(edges, hub_block)).select(*REC_COLUMNS)
 
 
-def who_to_follow(edges: DataFrame, k: int = 10, hub_block: int | None = HUB_BLOCK) -> DataFrame:
+def who_to_follow(edges: DataFrame, k: int = 10, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
     """Each user's ``k`` best accounts not yet followed, by shared followees.
 
     ``edges`` is a distinct edge table. Users without candidates have no row.
+    Accounts followed by more than ``heavy_degree`` users are scored without
+    listing their pairs (see :mod:`cofollow.plans.topk`).
     """
-    return rank_top_k(scored_candidates(edges, hub_block), k).select(*REC_COLUMNS)
+    return top_candidates(edges, edges, k, heavy_degree)
 
 
-def recommend_from_neighbors(neighbors: DataFrame, k: int = 10, hub_block: int | None = HUB_BLOCK) -> DataFrame:
+def recommend_from_neighbors(neighbors: DataFrame, k: int = 10, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
     """Recommend from a tagged neighbor index, as stored or capped.
 
     ``follower`` rows feed the pair scoring and ``followee`` rows the exclusion,
@@ -58,14 +61,16 @@ def recommend_from_neighbors(neighbors: DataFrame, k: int = 10, hub_block: int |
     through, exactly as that index says.
     """
     scoring, followed = split_neighbors(neighbors.distinct())
-    scores = common_counts(cofollower_pairs(scoring, hub_block))
-    return rank_top_k(exclude_followed(scores, followed), k).select(*REC_COLUMNS)
+    return top_candidates(scoring, followed, k, heavy_degree)
 
 
-def who_to_follow_by_followers(edges: DataFrame, k: int = 10, hub_block: int | None = HUB_BLOCK) -> DataFrame:
-    """People-you-may-know: score by shared followers, exclude the user's own follows."""
-    scores = common_counts(cofollower_pairs(reverse_edges(edges), hub_block))
-    return rank_top_k(exclude_followed(scores, edges), k).select(*REC_COLUMNS)
+def who_to_follow_by_followers(edges: DataFrame, k: int = 10, heavy_degree: int = HEAVY_DEGREE) -> DataFrame:
+    """People-you-may-know: score by shared followers, exclude the user's own follows.
+
+    A user who follows a great many accounts becomes a heavy via here; its
+    pairs are never listed (see :mod:`cofollow.plans.topk`).
+    """
+    return top_candidates(reverse_edges(edges), edges, k, heavy_degree)
 
 
 def recommend_from_capped_index(edges: DataFrame, n: int = 10, scope: str = "both", k: int = 10) -> DataFrame:

@@ -17,9 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow.operators.edges import clean_edges
-from cofollow.operators.pairs import cofollower_pairs, common_counts, exclude_followed
-from cofollow.operators.ranking import rank_top_k
 from cofollow.operators.words import word_count
+from cofollow.plans.topk import top_candidates
 from cofollow.sources import commits as C
 
 MICROS_PER_DAY = 86_400_000_000
@@ -108,8 +107,7 @@ def merge_word_count_batches(spark: SparkSession, posts: DataFrame, store: str,
 
 def recommendations_for(edges: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
     """Top-``k`` rows of the given users only, over the whole edge set."""
-    scores = common_counts(cofollower_pairs(edges, users=users))
-    return rank_top_k(exclude_followed(scores, edges), k).select("user_id", "candidate_id", "n_common", "rec_rank")
+    return top_candidates(edges, edges, k, users=users)
 
 
 def apply_edge_batch(

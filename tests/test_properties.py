@@ -131,3 +131,29 @@ def test_approx_on_a_hub_stays_close(spark):
     assert abs(total - 498) < 0.25 * 498
     assert max(r["n_common"] for r in est) <= 1 + 400 / 100
     assert all(r["candidate_id"] != 0 for r in est)
+
+
+@pytest.mark.parametrize("heavy_degree", [2, 4, 8])
+def test_heavy_accounts_scored_without_pairs(graph, heavy_degree):
+    from cofollow.plans.topk import top_candidates
+
+    rows, edges = graph
+    got = _by_user(top_candidates(edges, edges, 10, heavy_degree=heavy_degree))
+    assert got == _brute_force(rows)
+
+
+def test_too_many_classes_falls_back_to_pairs(graph):
+    from cofollow.plans.topk import top_candidates
+
+    rows, edges = graph
+    assert _by_user(top_candidates(edges, edges, 10, heavy_degree=2, max_classes=1)) == _brute_force(rows)
+
+
+def test_heavy_scoring_for_some_users_only(graph, spark):
+    from cofollow.plans.topk import top_candidates
+
+    rows, edges = graph
+    chosen = spark.createDataFrame([(u,) for u in range(0, 40 * SPAN, 7)], "user_id bigint")
+    got = _by_user(top_candidates(edges, edges, 10, heavy_degree=3, users=chosen))
+    expected = {u: v for u, v in _brute_force(rows).items() if u % 7 == 0}
+    assert got == expected
