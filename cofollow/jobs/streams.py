@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cofollow.jobs import graph as graph_sql
 from cofollow.jobs import text as text_sql
+from cofollow.plans.refresh import read_recommendations
 from cofollow.streaming import streams as S
 from cofollow.workdir import fresh_dir
 
@@ -49,7 +50,7 @@ def streaming_who_to_follow(spark: SparkSession, data_dir: str) -> DataFrame:
     base = fresh_dir(spark, "stream_who_to_follow")
     query = S.who_to_follow_stream(spark, _source(data_dir, "follow_edges"), f"{base}/store", f"{base}/checkpoint")
     query.awaitTermination()
-    return S.read_recommendations(spark, f"{base}/store")
+    return read_recommendations(spark, f"{base}/store")
 
 
 # DuckDB statements stating each stream's final output table as SQL.

@@ -22,10 +22,11 @@ listed. Instead:
 A heavy-only candidate scores at most ``|sig(u)|``, so a user who already
 has ``k`` light candidates scoring more needs no heavy-only candidates at all.
 Work grows with the light pairs plus ``m(u)`` per remaining user and sharing
-class, instead of ``d^2`` per heavy via. When the data has more signature classes
-than ``max_classes`` (many heavy vias in varied combinations), the class
-pairs would themselves be many; the plan then enumerates every pair, with
-heavy vias split into blocks, and the result is the same.
+class, instead of ``d^2`` per heavy via. Only the ``max_heavy`` heaviest vias
+above the threshold are scored this way, which bounds the classes at
+``2 ** max_heavy`` and lets the plan choose them with a top-n, no driver
+round trip; other vias above the threshold are listed pair by pair, with
+each split into hash blocks.
 """
 
 from __future__ import annotations
@@ -44,8 +45,9 @@ from cofollow.operators.ranking import number_within, rank_top_k
 
 # Vias with more followers than this are scored through signatures.
 HEAVY_DEGREE = 512
-# Most signature classes the class-pair plan accepts.
-MAX_CLASSES = 256
+# Most vias scored through signatures; heavier-than-threshold vias beyond
+# these are listed pair by pair in hub blocks.
+MAX_HEAVY = 8
 
 REC_COLUMNS = ["user_id", "candidate_id", "n_common", "rec_rank"]
 
@@ -61,7 +63,7 @@ def top_candidates(
     followed: DataFrame,
     k: int = 10,
     heavy_degree: int = HEAVY_DEGREE,
-    max_classes: int = MAX_CLASSES,
+    max_heavy: int = MAX_HEAVY,
     users: DataFrame | None = None,
 ) -> DataFrame:
     """Each user's ``k`` best candidates: ``(user_id, candidate_id, n_common, rec_rank)``.
@@ -72,23 +74,19 @@ def top_candidates(
     """
     members = scoring.select(F.col("follower_id").alias("member_id"), F.col("followee_id").alias("via_id"))
     degree = members.groupBy("via_id").agg(F.count(F.lit(1)).alias("d"))
-    sized = members.join(degree, "via_id", "inner")
-    heavy = sized.where(F.col("d") > heavy_degree).select("member_id", "via_id")
+    # At most max_heavy vias, so at most 2 ** max_heavy signature classes.
+    heavy_vias = (
+        degree.where(F.col("d") > heavy_degree).orderBy(F.desc("d"), F.asc("via_id")).limit(max_heavy).select("via_id")
+    )
+    heavy = members.join(heavy_vias, "via_id", "left_semi")
     signatures = heavy.groupBy("member_id").agg(F.sort_array(F.collect_list("via_id")).alias("sig"))
     classes = signatures.groupBy("sig").agg(F.count(F.lit(1)).alias("class_size"))
 
-    # A size check on the driver: one number, the count of classes.
-    n_classes = classes.count()
-    if n_classes == 0 or n_classes > max_classes:
-        scores = common_counts(cofollower_pairs(scoring, HUB_BLOCK, users))
-        return rank_top_k(exclude_followed(scores, followed), k).select(*REC_COLUMNS)
-
-    light = sized.where(F.col("d") <= heavy_degree).select(
+    light = members.join(heavy_vias, "via_id", "left_anti").select(
         F.col("member_id").alias("follower_id"), F.col("via_id").alias("followee_id")
     )
-    # Light scores feed four branches below; checkpointing them (to
-    # spark.checkpoint.dir) counts the light pairs once.
-    light_scores = common_counts(cofollower_pairs(light, HUB_BLOCK, users)).checkpoint()
+    # Light scores feed four branches below, which share the shuffle of the pairs.
+    light_scores = common_counts(cofollower_pairs(light, HUB_BLOCK, users))
 
     # Classes are few: number them, and attach the number to their members.
     numbered = classes.withColumn("class_id", F.row_number().over(Window.orderBy("sig")).cast("int"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cofollow.functions.text import tokenize
-from cofollow.plans.refresh import apply_edge_batch, read_recommendations
+from cofollow.plans.refresh import apply_edge_batch
 from cofollow.sources import commits as C
 
 FOLLOW_SCHEMA = "follower_id bigint, followee_id bigint, followed_at timestamp, ingested_at timestamp, client string"

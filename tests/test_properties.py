@@ -142,11 +142,12 @@ def test_heavy_accounts_scored_without_pairs(graph, heavy_degree):
     assert got == _brute_force(rows)
 
 
-def test_too_many_classes_falls_back_to_pairs(graph):
+@pytest.mark.parametrize("max_heavy", [0, 1, 3])
+def test_heavy_accounts_beyond_the_limit_are_listed(graph, max_heavy):
     from cofollow.plans.topk import top_candidates
 
     rows, edges = graph
-    assert _by_user(top_candidates(edges, edges, 10, heavy_degree=2, max_classes=1)) == _brute_force(rows)
+    assert _by_user(top_candidates(edges, edges, 10, heavy_degree=2, max_heavy=max_heavy)) == _brute_force(rows)
 
 
 def test_heavy_scoring_for_some_users_only(graph, spark):

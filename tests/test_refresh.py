@@ -112,7 +112,7 @@ def test_who_to_follow_stream_restarts(spark, follows):
     _land(spark, rows[7:], landing, "c")
     q = S.who_to_follow_stream(spark, f"{landing}/*", store, ckpt, files_per_batch=1)
     q.awaitTermination()
-    assert _sorted(S.read_recommendations(spark, store)) == _sorted(who_to_follow(distinct_edges(follows)))
+    assert _sorted(RF.read_recommendations(spark, store)) == _sorted(who_to_follow(distinct_edges(follows)))
 
 
 def test_distinct_edges_and_counts_streams(spark, follows):
