@@ -106,10 +106,15 @@ def top_candidates(
         )
     )
     light_kept = exclude_followed(light_full, followed)
+
+    # Only users in a class can have heavy-only candidates; the counts below
+    # cover just them, and are empty when no via is heavy.
+    class_users = _only(member_class.select(F.col("member_id").alias("user_id")), users)
     # A heavy-only candidate scores at most |sig(u)|. A user with k light
     # candidates scoring more than that has its top k already, exactly.
     settled = (
-        light_kept.where(F.col("n_common") > F.col("heavy_max"))
+        light_kept.join(class_users, "user_id", "left_semi")
+        .where(F.col("n_common") > F.col("heavy_max"))
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("n_strong"))
         .where(F.col("n_strong") >= k)
@@ -126,8 +131,15 @@ def top_candidates(
         .join(numbered.select(F.col("class_id").alias("v_class"), "class_size"), "v_class", "inner")
     )
 
-    light_counts = light_scores.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_light"))
-    follow_counts = followed.groupBy(F.col("follower_id").alias("user_id")).agg(F.count(F.lit(1)).alias("n_follows"))
+    light_counts = (
+        light_scores.join(class_users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("n_light"))
+    )
+    follow_counts = (
+        followed.select(F.col("follower_id").alias("user_id"))
+        .join(class_users, "user_id", "left_semi")
+        .groupBy("user_id")
+        .agg(F.count(F.lit(1)).alias("n_follows"))
+    )
     needs = (
         _only(member_class.select(F.col("member_id").alias("user_id"), F.col("class_id").alias("u_class")), users)
         .join(settled, "user_id", "left_anti")
