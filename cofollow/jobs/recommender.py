@@ -30,6 +30,7 @@ from cofollow.operators.ranking import recommendation_lists, render_recs
 from cofollow.plans.topk import top_candidates
 from cofollow.sources import adjacency as A
 from cofollow.sources import signed_index as SI
+from cofollow.sources.commits import hadoop_fs
 from cofollow.sources.lines import read_lines, write_lines
 from cofollow.workdir import fresh_dir
 
@@ -38,12 +39,6 @@ OTHER_EDGES = "other_edges"
 QUARANTINE = "quarantine"
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def committed_attempt(spark: SparkSession, intermediate: str) -> str | None:
     """The folder of a completed index step under ``intermediate``, if any.
 
@@ -51,7 +46,7 @@ def committed_attempt(spark: SparkSession, intermediate: str) -> str | None:
     writing ``done``; Spark's output committer adds ``_SUCCESS`` to a folder
     only when its write completed.
     """
-    fs, pattern = _hadoop_fs(spark, f"{intermediate}/attempt-*/done/_SUCCESS")
+    fs, pattern = hadoop_fs(spark, f"{intermediate}/attempt-*/done/_SUCCESS")
     found = fs.globStatus(pattern)
     if not found:
         return None

@@ -27,7 +27,8 @@ VERSION = "_version"
 _NAME = re.compile(r"/v(\d+)-[0-9a-f]+/done/_SUCCESS$")
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and ``path`` as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
@@ -35,7 +36,7 @@ def _fs(spark: SparkSession, path: str):
 
 def complete_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
     """``(n, folder)`` of every complete version, ascending; one folder per number."""
-    fs, pattern = _fs(spark, f"{root}/v*-*/{DONE}/_SUCCESS")
+    fs, pattern = hadoop_fs(spark, f"{root}/v*-*/{DONE}/_SUCCESS")
     statuses = fs.globStatus(pattern) or []
     found: dict[int, str] = {}
     for status in statuses:
