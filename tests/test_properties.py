@@ -158,3 +158,14 @@ def test_heavy_scoring_for_some_users_only(graph, spark):
     got = _by_user(top_candidates(edges, edges, 10, heavy_degree=3, users=chosen))
     expected = {u: v for u, v in _brute_force(rows).items() if u % 7 == 0}
     assert got == expected
+
+
+def test_default_threshold_on_a_real_hub(spark):
+    rng = random.Random(11)
+    # 700 users follow account 99999 (above the default threshold of 512); each
+    # also follows a few of 40 ordinary accounts, some follow each other.
+    rows = [(u, 99_999) for u in range(700)]
+    rows += [(u, 100_000 + rng.randrange(40)) for u in range(700) for _ in range(3)]
+    rows += [(u, rng.randrange(700)) for u in range(0, 700, 5)]
+    edges = distinct_edges(spark.createDataFrame(rows, "follower_id bigint, followee_id bigint"))
+    assert _by_user(who_to_follow(edges)) == _brute_force(rows)
