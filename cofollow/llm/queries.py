@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofollow.llm import bpe, embedding_dedup, exact_dedup, language, near_dedup, packing, secrets
+from cofollow.llm import bpe, embedding_dedup, exact_dedup, language, near_dedup, packing, repeats, secrets
 from cofollow.sources.tables import read_table
 
 
@@ -71,3 +71,9 @@ def packed_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = packing.token_pieces(docs, os.path.join(folder, "word_bpe_49k.json"))
     return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages that stand elsewhere."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
