@@ -123,15 +123,13 @@ def _left_over_pairs(lists: DataFrame, links: DataFrame, texts: DataFrame) -> Da
     able = able.where(100 * (F.col("n_shingles") - F.col("alone")) >= PERCENT * F.col("n_shingles"))
     able = able.select("value", "node", "component", "alone", "n_shingles")
     a, b = able.alias("a"), able.alias("b")
-    reach = lambda x, y: 100 * (F.col(f"{x}.n_shingles") - F.col(f"{x}.alone")) >= PERCENT * (
-        F.col(f"{x}.n_shingles") + F.col(f"{y}.alone")
-    )
+    size = lambda side: F.col(f"{side}.n_shingles")
+    most = F.least(*(size(side) - F.col(f"{side}.alone") for side in "ab"))
     pairs = a.join(
         b,
         (F.col("a.value") == F.col("b.value"))
         & (F.col("a.component") < F.col("b.component"))
-        & reach("a", "b")
-        & reach("b", "a"),
+        & (100 * most >= PERCENT * (size("a") + size("b") - most)),
     )
     return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
