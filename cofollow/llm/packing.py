@@ -43,6 +43,9 @@ class WordTokens:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        vocabulary = self._tokenizer.get_vocab()
+        self._closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -54,12 +57,34 @@ class WordTokens:
         new = set().union(*parts).difference(self._known)
         kept = {word: self._older[word] for word in new if word in self._older}
         self._known.update(kept)
-        new = list(new.difference(kept))
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
+        new.difference_update(kept)
+        # A comma or full stop behind letters is a token of its own.
+        marked = {word for word in new if word[-1:] in (",", ".") and word[:-1].lower().isalpha()}
+        plain = new.difference(marked)
+        plain.update(part for word in marked for part in (word[:-1], word[-1]) if part not in self._known)
+        self._learn(list(plain))
+        for word in marked:
+            self._known[word] = self._known[word[:-1]] + self._known[word[-1]]
         known = self._known.__getitem__
         return [b"".join(map(known, words)) for words in parts]
 
+    def _learn(self, words: list[str]) -> None:
+        """Encode ``words``, those made of letters many at once: each ends in one end-of-word token."""
+        letters = [word for word in words if word.lower().isalpha()]
+        others = [word for word in words if not word.lower().isalpha()]
+        groups = [letters[i : i + 1000] for i in range(0, len(letters), 1000)]
+        texts = [" ".join(group) for group in groups]
+        for group, found in zip(groups, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, "<u4")
+            cuts = [0, *(4 * np.flatnonzero(self._closing[ids]) + 4).tolist()]
+            if len(cuts) != len(group) + 1:
+                others += group
+                continue
+            data = ids.tobytes()
+            self._known.update((word, data[a:b]) for word, a, b in zip(group, cuts, cuts[1:]))
+        for word, found in zip(others, self._tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self._known[word] = np.array(found.ids, "<u4").tobytes()
+
 
 _coders: dict[int, WordTokens] = {}
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofollow.llm import bpe, embedding_dedup, exact_dedup, language, near_dedup, packing, repeats, secrets
+from cofollow.llm import bpe, embedding_dedup, exact_dedup, language, line_dedup, near_dedup, packing, repeats, secrets
 from cofollow.sources.tables import read_table
 
 
@@ -77,3 +77,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without the passages that stand elsewhere."""
     left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without lines that resemble an earlier one."""
+    left = line_dedup.remove_similar_lines(read_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
