@@ -13,7 +13,7 @@ from cofollow.operators import sketches as S
 from cofollow.operators import words as W
 from cofollow.sources.lines import write_lines
 from cofollow.sources.tables import read_table
-from cofollow.workdir import fresh_dir
+from cofollow.workdir import fresh_dir, settled
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,27 +26,20 @@ def post_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.word_count(posts(spark, data_dir), "body")
 
 
-def read_word_count_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Parse ``word<TAB>n`` lines back into ``(word, n)``."""
-    parts = F.split(F.col("value"), "\t")
-    return spark.read.text(path).select(
-        F.get(parts, 0).alias("word"), F.get(parts, 1).cast("long").alias("n")
-    )
-
-
 def word_count(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Count post words, write ``word<TAB>n`` lines to a new folder, and return what was written."""
+    """Count post words, write ``word<TAB>n`` lines to a new folder, and return the counts."""
     path = out_path or fresh_dir(spark, "word_count")
-    write_lines(W.word_count_lines(post_word_counts(spark, data_dir)), path)
-    return read_word_count_lines(spark, path)
+    counts = settled(post_word_counts(spark, data_dir), "word_counts")
+    write_lines(W.word_count_lines(counts), path)
+    return counts
 
 
 def word_count_lines(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Post word counts as ``word<TAB>n`` lines, written in UTF-8 byte order of the word."""
     path = out_path or fresh_dir(spark, "word_count_lines")
-    write_lines(W.word_count_lines(post_word_counts(spark, data_dir)), path, order_by=[W.utf8_order()])
-    written = read_word_count_lines(spark, path)
-    return written.select("word", F.concat(F.col("word"), F.lit("\t"), F.col("n").cast("string")).alias("line"))
+    counts = settled(post_word_counts(spark, data_dir), "word_counts")
+    write_lines(W.word_count_lines(counts), path, order_by=[W.utf8_order()])
+    return counts.select("word", F.concat(F.col("word"), F.lit("\t"), F.col("n").cast("string")).alias("line"))
 
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

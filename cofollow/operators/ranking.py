@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cofollow.functions.text import format_list, format_rec
 from cofollow.operators.edges import FOLLOWEE, FOLLOWER
+from cofollow.workdir import settled
 
 ENTRY_TYPE = "struct<rec_rank:int,candidate_id:bigint,n_common:bigint>"
 
@@ -47,6 +48,8 @@ def number_within(
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
     )
+    # Range bounds are sampled: rows and run lengths must come from one evaluation.
+    ordered = settled(ordered, "numbered")
     runs = ordered.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_len"), F.min("_seq").alias("_first"))
     earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = runs.withColumn("_before", F.coalesce(F.sum("_len").over(earlier), F.lit(0)))

@@ -12,15 +12,12 @@ listed. Instead:
   ``|sig(u) ∩ sig(v)|``, a function of the two classes.
 * A candidate with light pairs gets its full score: the counted light part
   plus the signature overlap, looked up for that pair.
-* A candidate with no light pair has the signature overlap as its whole
-  score, equal for every member of its class. Ties rank by lower id, so user
-  ``u`` needs only the ``m(u) = k + |light candidates of u| + |accounts u
-  follows| + 1`` lowest-id members of each class sharing a heavy via with
-  ``u``'s class: at most ``m(u) - k`` of them can be excluded, so the best
-  ``k`` survivors are among them.
-
-A heavy-only candidate scores at most ``|sig(u)|``, so a user who already
-has ``k`` light candidates scoring more needs no heavy-only candidates at all.
+* By heavy vias alone, all members of a class score the same. Ties rank by lower
+  id, so of each class sharing a heavy via with ``u``'s, only the
+  ``m(u) = k + |accounts u follows| + 1`` lowest-id members matter: any member that
+  ``u`` does not follow and that comes before a kept candidate also ranks before it.
+* A pair found both ways keeps its higher score, the full one.
+
 Work grows with the light pairs plus ``m(u)`` per remaining user and sharing
 class, instead of ``d^2`` per heavy via. Only the ``max_heavy`` heaviest vias
 above the threshold are scored this way, which bounds the classes at
@@ -85,7 +82,6 @@ def top_candidates(
     light = members.join(heavy_vias, "via_id", "left_anti").select(
         F.col("member_id").alias("follower_id"), F.col("via_id").alias("followee_id")
     )
-    # Light scores feed four branches below, which share the shuffle of the pairs.
     light_scores = common_counts(cofollower_pairs(light, HUB_BLOCK, users))
 
     # Classes are few: number them, and attach the number to their members.
@@ -94,32 +90,17 @@ def top_candidates(
 
     sig_u = member_class.select(F.col("member_id").alias("user_id"), F.col("sig").alias("sig_u"))
     sig_v = member_class.select(F.col("member_id").alias("candidate_id"), F.col("sig").alias("sig_v"))
-    overlap = F.coalesce(F.size(F.array_intersect("sig_u", "sig_v")), F.lit(0))
+    none = F.array().cast("array<bigint>")
+    overlap = F.size(F.array_intersect(F.coalesce("sig_u", none), F.coalesce("sig_v", none)))
     light_full = (
         light_scores.join(sig_u, "user_id", "left")
         .join(sig_v, "candidate_id", "left")
-        .select(
-            "user_id",
-            "candidate_id",
-            (F.col("n_common") + overlap).alias("n_common"),
-            F.coalesce(F.size("sig_u"), F.lit(0)).alias("heavy_max"),
-        )
+        .select("user_id", "candidate_id", (F.col("n_common") + overlap).alias("n_common"))
     )
-    light_kept = exclude_followed(light_full, followed)
 
     # Only users in a class can have heavy-only candidates; the counts below
     # cover just them, and are empty when no via is heavy.
     class_users = _only(member_class.select(F.col("member_id").alias("user_id")), users)
-    # A heavy-only candidate scores at most |sig(u)|. A user with k light
-    # candidates scoring more than that has its top k already, exactly.
-    settled = (
-        light_kept.join(class_users, "user_id", "left_semi")
-        .where(F.col("n_common") > F.col("heavy_max"))
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n_strong"))
-        .where(F.col("n_strong") >= k)
-        .select("user_id")
-    )
 
     # Pairs of classes sharing at least one heavy via, with the overlap size.
     via_of_class = numbered.select("class_id", F.explode("sig").alias("via_id"))
@@ -131,9 +112,6 @@ def top_candidates(
         .join(numbered.select(F.col("class_id").alias("v_class"), "class_size"), "v_class", "inner")
     )
 
-    light_counts = (
-        light_scores.join(class_users, "user_id", "left_semi").groupBy("user_id").agg(F.count(F.lit(1)).alias("n_light"))
-    )
     follow_counts = (
         followed.select(F.col("follower_id").alias("user_id"))
         .join(class_users, "user_id", "left_semi")
@@ -142,13 +120,11 @@ def top_candidates(
     )
     needs = (
         _only(member_class.select(F.col("member_id").alias("user_id"), F.col("class_id").alias("u_class")), users)
-        .join(settled, "user_id", "left_anti")
-        .join(light_counts, "user_id", "left")
         .join(follow_counts, "user_id", "left")
         .select(
             "user_id",
             "u_class",
-            (F.lit(k + 1) + F.coalesce("n_light", F.lit(0)) + F.coalesce("n_follows", F.lit(0))).alias("m"),
+            (F.lit(k + 1) + F.coalesce("n_follows", F.lit(0))).alias("m"),
         )
     )
     positions = number_within(member_class.select("class_id", "member_id"), ["class_id"], [F.asc("member_id")], "pos")
@@ -166,7 +142,6 @@ def top_candidates(
         requests.join(positions, ["class_id", "pos"], "inner")
         .select("user_id", F.col("member_id").alias("candidate_id"), F.col("overlap").alias("n_common"))
         .where(F.col("user_id") != F.col("candidate_id"))
-        .join(light_scores.select("user_id", "candidate_id"), ["user_id", "candidate_id"], "left_anti")
     )
-    candidates = light_kept.drop("heavy_max").unionByName(exclude_followed(heavy_only, followed))
-    return rank_top_k(candidates, k).select(*REC_COLUMNS)
+    scores = light_full.unionByName(heavy_only).groupBy("user_id", "candidate_id").agg(F.max("n_common").alias("n_common"))
+    return rank_top_k(exclude_followed(scores, followed), k).select(*REC_COLUMNS)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -33,3 +33,17 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A path under :func:`work_dir` that does not exist yet."""
     return f"{work_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def settled(table: DataFrame, name: str) -> DataFrame:
+    """``table`` with its rows fixed, so that every use sees the same ones.
+
+    They are written under :func:`work_dir` and read back. A session without such a
+    folder gets ``table`` as it is, computed anew wherever Spark does not share it.
+    """
+    spark = table.sparkSession
+    if not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
+        return table
+    path = fresh_dir(spark, name)
+    table.write.parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
