@@ -2,13 +2,12 @@
 
 Arrivals are grouped into batches by a batch key: the UTC day of
 ``ingested_at`` or ``posted_at`` for daily runs, or a micro-batch id for
-streams. Each store records the batch keys it has committed, so rerunning a
-committed batch changes nothing and a run after a stop continues with the
-first batch not yet committed. A run applies every pending batch key in one
-commit; a scheduled daily run therefore commits one day, and a backfill
-commits many days at once with the same result, because each merge is
-associative: earliest times by ``min``, counts by ``+``, and recommendations
-recomputed from the merged edge set.
+streams. A store records how many rows each day had when it was applied. A
+day that has grown since, because rows of a committed day arrived later, is
+applied again as a whole, which every merge here bears: earliest times by
+``min``, a day's word counts replaced, and recommendations recomputed from
+the merged edge set. A run applies every pending day in one commit; days are
+recorded last, so a run that was stopped is simply repeated.
 """
 
 from __future__ import annotations
@@ -17,9 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow.operators.edges import clean_edges
-from cofollow.operators.words import word_count
+from cofollow.operators.words import word_count_by
 from cofollow.plans.topk import top_candidates
 from cofollow.sources import commits as C
+from cofollow.workdir import settled
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -33,11 +33,14 @@ def utc_day(ts: Column | str) -> Column:
     return F.floor(F.unix_micros(c) / F.lit(MICROS_PER_DAY)).cast("long")
 
 
-def _pending(spark: SparkSession, rows: DataFrame, batch: Column, committed: DataFrame | None) -> DataFrame:
-    keyed = rows.withColumn("batch_key", batch)
-    if committed is None:
-        return keyed
-    return keyed.join(committed, "batch_key", "left_anti")
+BATCH_SCHEMA = "batch_key bigint, n_rows bigint"
+
+
+def _pending_batches(spark: SparkSession, keyed: DataFrame, store: str) -> DataFrame:
+    """``(batch_key, n_rows)`` of the batches that are new or have grown since their commit."""
+    applied = C.read_upserts(spark, f"{store}/batches", ["batch_key"], BATCH_SCHEMA)
+    found = keyed.groupBy("batch_key").agg(F.count(F.lit(1)).alias("n_rows"))
+    return settled(found.join(applied, ["batch_key", "n_rows"], "left_anti"), "pending_batches")
 
 
 def _next_version(spark: SparkSession, root: str) -> int:
@@ -45,12 +48,8 @@ def _next_version(spark: SparkSession, root: str) -> int:
     return versions[-1][0] + 1 if versions else 0
 
 
-def _commit_snapshot(spark: SparkSession, root: str, table: DataFrame, batches: DataFrame) -> None:
-    n = _next_version(spark, root)
-    folder = C.new_version(root, n)
-    table.write.parquet(f"{folder}/table")
-    batches.write.parquet(f"{folder}/batches")
-    C.mark_done(spark, folder, n)
+def _commit(spark: SparkSession, root: str, rows: DataFrame, keys: DataFrame) -> None:
+    C.write_upserts(spark, root, _next_version(spark, root), rows, keys)
 
 
 # --- deduplicated edge table ------------------------------------------------
@@ -63,43 +62,42 @@ def merge_follow_batches(spark: SparkSession, follows: DataFrame, store: str) ->
     earliest non-null ``followed_at`` and the earliest ``ingested_at`` seen.
     Rows with a null followee are not merged.
     """
-    committed = C.read_snapshot(spark, store, "batches")
-    arrivals = _pending(spark, follows.where(F.col("followee_id").isNotNull()), utc_day("ingested_at"), committed)
-    days = arrivals.select("batch_key").distinct()
-    if not days.take(1):
-        return C.read_snapshot(spark, store, "table") or spark.createDataFrame([], EDGE_STATE_SCHEMA)
-    batch = arrivals.select(
-        "follower_id",
-        "followee_id",
-        F.col("followed_at").alias("first_followed_at"),
-        F.col("ingested_at").alias("first_ingested_at"),
+    keyed = follows.where(F.col("followee_id").isNotNull()).withColumn("batch_key", utc_day("ingested_at"))
+    batches = _pending_batches(spark, keyed, store)
+    keys, times = ["follower_id", "followee_id"], ["first_followed_at", "first_ingested_at"]
+    old = C.read_upserts(spark, f"{store}/edges", keys, EDGE_STATE_SCHEMA)
+    if batches.isEmpty():
+        return old
+    arrived = keyed.join(batches, "batch_key", "left_semi").groupBy(*keys).agg(
+        F.min("followed_at").alias("first_followed_at"), F.min("ingested_at").alias("first_ingested_at")
     )
-    old = C.read_snapshot(spark, store, "table")
-    merged = (batch if old is None else old.unionByName(batch)).groupBy("follower_id", "followee_id").agg(
-        F.min("first_followed_at").alias("first_followed_at"),
-        F.min("first_ingested_at").alias("first_ingested_at"),
-    )
-    all_days = days if committed is None else committed.unionByName(days)
-    _commit_snapshot(spark, store, merged, all_days)
-    return C.read_snapshot(spark, store, "table")
+    both = arrived.join(old.select(*keys, *[F.col(t).alias(f"old_{t}") for t in times], F.lit(True).alias("known")), keys, "left")
+    earliest = {t: F.least(t, f"old_{t}") for t in times}
+    same = F.col("known").isNotNull()
+    for t in times:
+        same = same & earliest[t].eqNullSafe(F.col(f"old_{t}"))
+    changed = settled(both.where(~same).select(*keys, *[earliest[t].alias(t) for t in times]), "changed_edges")
+    _commit(spark, f"{store}/edges", changed, changed.select(*keys))
+    _commit(spark, f"{store}/batches", batches, batches.select("batch_key"))
+    return C.read_upserts(spark, f"{store}/edges", keys, EDGE_STATE_SCHEMA)
 
 
 # --- word counts --------------------------------------------------------------
 
 
 def merge_word_count_batches(spark: SparkSession, posts: DataFrame, store: str, text_col: str = "body") -> DataFrame:
-    """Add the word counts of every pending posting day to the word-count store; return the store."""
-    committed = C.read_snapshot(spark, store, "batches")
-    arrivals = _pending(spark, posts, utc_day("posted_at"), committed)
-    days = arrivals.select("batch_key").distinct()
-    if not days.take(1):
-        return C.read_snapshot(spark, store, "table") or spark.createDataFrame([], "word string, n bigint")
-    batch = word_count(arrivals, text_col)
-    old = C.read_snapshot(spark, store, "table")
-    merged = (batch if old is None else old.unionByName(batch)).groupBy("word").agg(F.sum("n").alias("n"))
-    all_days = days if committed is None else committed.unionByName(days)
-    _commit_snapshot(spark, store, merged, all_days)
-    return C.read_snapshot(spark, store, "table")
+    """Count the words of every pending posting day; return the store's counts over all days.
+
+    The store keeps each day's counts, so a day that has grown is counted anew and replaced.
+    """
+    keyed = posts.withColumn("batch_key", utc_day("posted_at"))
+    batches = _pending_batches(spark, keyed, store)
+    if not batches.isEmpty():
+        counts = word_count_by(keyed.join(batches, "batch_key", "left_semi"), text_col, ["batch_key"])
+        _commit(spark, f"{store}/days", counts, batches.select("batch_key"))
+        _commit(spark, f"{store}/batches", batches, batches.select("batch_key"))
+    days = C.read_upserts(spark, f"{store}/days", ["batch_key"], "batch_key bigint, word string, n bigint")
+    return days.groupBy("word").agg(F.sum("n").alias("n"))
 
 
 # --- recommendations -----------------------------------------------------------
@@ -167,17 +165,11 @@ def read_recommendations(spark: SparkSession, store: str) -> DataFrame:
 
 
 def refresh_recommendation_batches(spark: SparkSession, follows: DataFrame, store: str, k: int = 10) -> DataFrame:
-    """Apply every pending ingest day of ``follows`` to the store in one commit; return the table.
-
-    The commit's key is the last day it covers; days up to it are committed.
-    """
-    versions = C.complete_versions(spark, f"{store}/edges")
-    last = versions[-1][0] if versions else None
-    day = utc_day("ingested_at")
-    pending = follows.where(F.col("followee_id").isNotNull())
-    if last is not None:
-        pending = pending.where(day > F.lit(last))
-    top = pending.agg(F.max(day).alias("d")).first()
-    if top is not None and top["d"] is not None:
-        apply_edge_batch(spark, store, pending, int(top["d"]), k)
+    """Apply every pending ingest day of ``follows`` to the store in one commit; return the table."""
+    keyed = follows.where(F.col("followee_id").isNotNull()).withColumn("batch_key", utc_day("ingested_at"))
+    batches = _pending_batches(spark, keyed, store)
+    if not batches.isEmpty():
+        rows = keyed.join(batches, "batch_key", "left_semi")
+        apply_edge_batch(spark, store, rows, _next_version(spark, f"{store}/edges"), k)
+        _commit(spark, f"{store}/batches", batches, batches.select("batch_key"))
     return read_recommendations(spark, store)

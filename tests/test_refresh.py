@@ -63,11 +63,11 @@ def test_merge_in_two_runs_and_rerun(spark, follows):
     RF.merge_follow_batches(spark, first_days, store)
     table = RF.merge_follow_batches(spark, follows, store)
     assert _sorted(table) == _expected_merge(_follow_rows())
-    versions = C.complete_versions(spark, store)
+    versions = C.complete_versions(spark, f"{store}/edges")
     assert len(versions) == 2
     again = RF.merge_follow_batches(spark, follows, store)
     assert _sorted(again) == _expected_merge(_follow_rows())
-    assert len(C.complete_versions(spark, store)) == 2
+    assert len(C.complete_versions(spark, f"{store}/edges")) == 2
 
 
 def test_word_count_store(spark):
@@ -150,3 +150,25 @@ def test_two_step_run_resumes_from_the_index(spark):
     ]
     quarantined = spark.read.parquet(f"{committed_attempt(spark, f'{base}/mid')}/quarantine").collect()
     assert [r["line_no"] for r in quarantined] == [6]
+
+
+DAYS = [dt.datetime(2024, 5, 1, 8), dt.datetime(2024, 5, 1, 20), dt.datetime(2024, 5, 2, 8)]
+
+
+def test_late_rows_of_a_committed_day_are_merged(spark):
+    rows = [(1, 9, DAYS[0], DAYS[0]), (2, 9, DAYS[0], DAYS[2]), (2, 8, DAYS[0], DAYS[1]), (1, 9, None, DAYS[1])]
+    table = spark.createDataFrame(rows, "follower_id long, followee_id long, followed_at timestamp, ingested_at timestamp")
+    edges, recs = fresh_dir(spark, "late_edges"), fresh_dir(spark, "late_recs")
+    for part in (table.limit(2), table, table):
+        merged = RF.merge_follow_batches(spark, part, edges)
+        shown = RF.refresh_recommendation_batches(spark, part, recs)
+        assert merged.count() == part.select("follower_id", "followee_id").distinct().count()
+        assert sorted(shown.collect()) == sorted(who_to_follow(distinct_edges(part)).collect())
+    assert len(C.complete_versions(spark, f"{edges}/edges")) == 2
+
+
+def test_late_posts_of_a_committed_day_are_counted(spark):
+    posts = spark.createDataFrame([("a b", DAYS[0]), ("a", DAYS[2]), ("a c", DAYS[1])], "body string, posted_at timestamp")
+    store = fresh_dir(spark, "late_posts")
+    for part, expected in ((posts.limit(2), {"a": 2, "b": 1}), (posts, {"a": 3, "b": 1, "c": 1}), (posts, {"a": 3, "b": 1, "c": 1})):
+        assert {r.word: r.n for r in RF.merge_word_count_batches(spark, part, store).collect()} == expected
