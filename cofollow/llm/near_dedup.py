@@ -45,7 +45,8 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes = shingle_set(text.as_py())
             sizes.append(len(hashes))
             digests.append(hashlib.blake2b(hashes.tobytes(), digest_size=16).digest() if len(hashes) else None)
-            sketches.append(hashes[:SKETCH].view(np.int64))
+            # With the sign bit turned, Spark's signed numbers keep the order of the hashes.
+            sketches.append((hashes[:SKETCH] ^ np.uint64(1 << 63)).view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
@@ -106,6 +107,15 @@ def _listed(classes: DataFrame) -> DataFrame:
     return found.select("node", "value", "n_shingles", (F.col("shared") / size).alias("shared"))
 
 
+def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    """The pairs whose sketches, as a sample of the union of their sets, overlap enough."""
+    for side in "ab":
+        pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("sketch").alias(f"{side}_sketch")), side)
+    union = F.slice(F.array_sort(F.array_union("a_sketch", "b_sketch")), 1, SKETCH)
+    both = F.array_intersect(union, F.array_intersect("a_sketch", "b_sketch"))
+    return pairs.where(F.size(both) >= SAMPLE_SHARE * F.size(union)).select("a", "b")
+
+
 def _left_over_pairs(lists: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs of different components that share a listed value and may still be similar."""
     labels = connected_components(links)
@@ -159,8 +169,10 @@ def near_groups(docs: DataFrame) -> DataFrame:
     listed = lists.select(F.col("node").alias("doc_id")).distinct()
     candidates = texts.join(listed, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     candidates = stored(candidates.select(F.col("doc_id").alias("node"), "text"), "candidates")
-    links = stored(confirmed(nearest.select(F.col("node").alias("a"), F.col("centre").alias("b")), candidates), "near_links")
-    more = stored(confirmed(_left_over_pairs(lists, links, candidates), candidates), "near_links")
+    near = _likely(nearest.select(F.col("node").alias("a"), F.col("centre").alias("b")), firsts)
+    links = stored(confirmed(near, candidates), "near_links")
+    left_over = _likely(_left_over_pairs(lists, links, candidates), firsts)
+    more = stored(confirmed(left_over, candidates), "near_links")
     components = connected_components(links.unionAll(more))
 
     grouped = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
