@@ -9,8 +9,9 @@ some seventy windows:
 * Contexts that share their smallest hash but are not equal meet in a suffix array, which
   tells window by window what they share. These are the edges of passages and of edits.
 * Where more than :data:`GROUP` different contexts meet, say at the edge of a passage that
-  millions of documents quote, their windows are counted by hash instead, which needs no
-  task to hold them together.
+  millions of documents quote, ranges of their windows are counted instead, which needs no
+  task to hold them together. A range is settled if it stands elsewhere as a whole, or if the
+  bytes that all its windows have in common do not; only a range in doubt is cut further.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.llm.bpe import blocks
-from cofollow.llm.rolling import BASES, RangeHash
+from cofollow.llm.rolling import RangeHash
 from cofollow.llm.storage import stored
 from cofollow.llm.suffix_array import repeated_windows
 
@@ -33,6 +34,8 @@ ANCHOR = 64
 GROUP = 512
 #: More than the windows of one context, which all hold the same short string.
 RUN = 256
+#: How many parts a range of windows in doubt is cut into.
+PARTS = 4
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -121,15 +124,58 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield settle(held)
 
 
-def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two hashes of every window of each context."""
+def _reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add how far before its anchor each context starts."""
     for batch in batches:
-        for doc_id, start, copies, data in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "start", "copies", "bytes"))):
-            data = np.frombuffer(data, np.uint8)
-            hashes = [pa.array(RangeHash(data, base).windows(WIDTH).view(np.int64)) for base in BASES]
-            count = len(hashes[0])
-            columns = [*hashes, *(pa.array(np.full(count, x)) for x in (doc_id, copies)), pa.array(start + np.arange(count))]
-            yield pa.RecordBatch.from_arrays(columns, ["one", "two", "doc_id", "copies", "start"])
+        reach = []
+        for anchor, data in zip(batch.column("anchor").to_pylist(), batch.column("bytes").to_pylist()):
+            short = RangeHash(np.frombuffer(data, np.uint8)).windows(ANCHOR).view(np.int64)
+            reach.append(int(np.argmax(short == anchor)))
+        columns = [*(batch.column(c) for c in ("doc_id", "start", "copies", "bytes")), pa.array(reach, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "copies", "bytes", "reach"])
+
+
+def _cut_ranges(ranges: DataFrame, width: int) -> DataFrame:
+    """Cut ranges of windows into parts of ``width`` neighbouring distances to the anchor.
+
+    Equal windows lie at the same distance, so they fall into parts with the same ``low``,
+    and hold the same ``core``: the bytes that all windows of a complete part have in common.
+    """
+    parts = F.explode(F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.col("low") + i * width))
+    last = F.col("reach") - (F.length("bytes") - WIDTH)
+    cut = ranges.select("doc_id", "start", "copies", "bytes", "reach", last.alias("last"), parts.alias("low"))
+    cut = cut.withColumn("top", F.least(F.col("low") + width - 1, "reach")).withColumn("last", F.greatest("low", "last"))
+    skipped = F.col("reach") - F.col("top")
+    cut = cut.where("top >= last").select(
+        "doc_id",
+        (F.col("start") + skipped).alias("start"),
+        "copies",
+        F.substring("bytes", (skipped + 1).cast("int"), (F.col("top") - F.col("last") + WIDTH).cast("int")).alias("bytes"),
+        F.col("top").alias("reach"),
+        "low",
+    )
+    core = F.substring("bytes", (F.col("reach") - F.col("low") + 1).cast("int"), F.lit(WIDTH - width + 1))
+    return cut.withColumn("core", F.md5(core))
+
+
+def _crowded_spans(contexts: DataFrame) -> list[DataFrame]:
+    """What the contexts of crowded anchors share, from whole ranges down to single windows."""
+    fields = "doc_id long, start long, copies long, bytes binary, reach long"
+    ranges = contexts.mapInArrow(_reach, fields).withColumn("low", F.lit(0).cast("long"))
+    width, spans = WIDTH - ANCHOR + 1, []
+    while width > 1:
+        width = -(-width // PARTS)
+        cut = stored(_cut_ranges(ranges, width), "window_ranges")
+        if cut.isEmpty():
+            break
+        # Of a range that stands alone, the smallest id and start are its own.
+        sums = [F.sum("copies").alias("copies"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")]
+        kinds = stored(cut.groupBy("core", "low", "reach", "bytes").agg(*sums), "range_kinds")
+        again = cut.where("copies = 1").join(kinds.where("copies > 1").select("low", "reach", "bytes"), ["low", "reach", "bytes"], "left_semi")
+        spans.append(again.select("doc_id", "start", (F.col("start") + F.length("bytes")).alias("stop")))
+        doubt = kinds.groupBy("core").agg(F.count("*").alias("n"), F.min("copies").alias("least"))
+        ranges = kinds.join(doubt.where("n > 1 and least = 1").select("core"), "core", "left_semi")
+    return spans
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,10 +223,10 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     few = cut.where("not many").drop("many").repartition("anchor").sortWithinPartitions("anchor")
     edges = few.mapInArrow(_compare, SPAN)
 
-    single = cut.where("many").mapInArrow(_single_windows, "one long, two long, doc_id long, copies long, start long")
-    common = single.groupBy("one", "two").agg(F.sum("copies").alias("n")).where("n > 1").select("one", "two")
-    crowded = single.join(common, ["one", "two"], "left_semi").select("doc_id", "start", (F.col("start") + WIDTH).alias("stop"))
-    return whole.unionAll(edges).unionAll(crowded)
+    spans = whole.unionAll(edges)
+    for crowded in _crowded_spans(cut.where("many")):
+        spans = spans.unionAll(crowded)
+    return spans
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 
-BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+BASE = 0x9E3779B97F4A7C15
 
 
 @lru_cache(maxsize=8)
@@ -38,7 +38,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 class RangeHash:
     """Hashes of ranges of one byte array."""
 
-    def __init__(self, data: np.ndarray, base: int = BASES[0]):
+    def __init__(self, data: np.ndarray, base: int = BASE):
         size = 1 << max(10, int(len(data)).bit_length())
         powers, self._inverse = _powers(base, size)
         self._sums = np.zeros(len(data) + 1, np.uint64)
