@@ -131,7 +131,8 @@ def _left_over_pairs(lists: DataFrame, links: DataFrame, texts: DataFrame) -> Da
     # Shingles that no other open document has are outside any overlap and inside every union.
     able = open_lists.join(alone, "node", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
     able = able.where(100 * (F.col("n_shingles") - F.col("alone")) >= PERCENT * F.col("n_shingles"))
-    able = able.select("value", "node", "component", "alone", "n_shingles")
+    able = stored(able.select("value", "node", "component", "alone", "n_shingles"), "left_over")
+    able = able.join(able.groupBy("node").agg(F.collect_list("value").alias("listed")), "node")
     a, b = able.alias("a"), able.alias("b")
     size = lambda side: F.col(f"{side}.n_shingles")
     most = F.least(*(size(side) - F.col(f"{side}.alone") for side in "ab"))
@@ -139,9 +140,11 @@ def _left_over_pairs(lists: DataFrame, links: DataFrame, texts: DataFrame) -> Da
         b,
         (F.col("a.value") == F.col("b.value"))
         & (F.col("a.component") < F.col("b.component"))
-        & (100 * most >= PERCENT * (size("a") + size("b") - most)),
+        & (100 * most >= PERCENT * (size("a") + size("b") - most))
+        # Two nodes may share many lists and are paired on one.
+        & (F.col("a.value") == F.array_min(F.array_intersect("a.listed", "b.listed"))),
     )
-    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
