@@ -16,7 +16,6 @@ meets. Only classes that this leaves in doubt meet all earlier ones.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,20 +23,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.llm.shingles import linked, shingle_set
+from cofollow.llm.rolling import mix
+from cofollow.llm.shingles import line_shingles, slices
 from cofollow.llm.storage import stored
 
 PERCENT = 75
-COUNTERS = 1 << 16
+COUNTERS = 1 << 18
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(COUNTERS, np.int64)
     for batch in batches:
-        for text in batch.column("text"):
-            for line in (text.as_py() or "").split("\n"):
-                np.add.at(counts, shingle_set(line) % np.uint64(COUNTERS), 1)
-    yield pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS)), pa.array(counts)], ["counter", "n"])
+        texts = batch.column("text").to_pylist()
+        for part in slices(texts):
+            tokens = line_shingles(texts[part])[1]
+            counts += np.bincount((tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
 
 def token_counts(docs: DataFrame) -> np.ndarray:
@@ -49,16 +51,42 @@ def token_counts(docs: DataFrame) -> np.ndarray:
     return counts
 
 
-def prefix_size(size: int) -> int:
-    """How many first tokens of a set must hold one of any similar set's."""
+def prefix_size(size: np.ndarray) -> np.ndarray:
+    """How many first tokens of sets of ``size`` tokens must hold one of any similar set's."""
     return size - -(-PERCENT * size // 100) + 1
 
 
+def _describe(texts: list[str], counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every line of ``texts`` that has words: text, line, two sums over its set, size, prefix ends and prefixes."""
+    line, tokens = line_shingles(texts)
+    order = np.lexsort((tokens, counts[tokens % np.uint64(COUNTERS)], line))
+    tokens = tokens[order]
+    numbers, starts, sizes = np.unique(line, return_index=True, return_counts=True)
+    sums = [np.add.reduceat(mix(tokens ^ np.uint64(salt)), starts) if len(starts) else tokens for salt in (1, 2)]
+    prefixes = prefix_size(sizes)
+    first = tokens[np.arange(len(tokens)) - np.repeat(starts, sizes) < np.repeat(prefixes, sizes)]
+    begins = np.concatenate([[0], np.cumsum([text.count("\n") + 1 for text in texts])])
+    text = np.searchsorted(begins, numbers, side="right") - 1
+    return text, numbers - begins[text], *(s.view(np.int64) for s in sums), sizes, np.cumsum(prefixes), first.view(np.int64)
+
+
+def _similar(left: list[str], right: list[str]) -> np.ndarray:
+    """Whether each line of ``left`` is similar to the one at its place in ``right``."""
+    sets = [line_shingles(lines) for lines in (left, right)]
+    line, tokens = (np.concatenate(parts) for parts in zip(*sets))
+    order = np.lexsort((tokens, line))
+    line, tokens = line[order], tokens[order]
+    twice = (line[1:] == line[:-1]) & (tokens[1:] == tokens[:-1])
+    both = np.bincount(line[1:][twice], minlength=len(left))
+    return (both > 0) & (100 * both >= PERCENT * (np.bincount(line, minlength=len(left)) - both))
+
+
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        pairs = zip(batch.column("text").to_pylist(), batch.column("early_text").to_pylist())
-        keep = [linked(shingle_set(a), shingle_set(b), PERCENT) for a, b in pairs]
-        yield batch.select(["late"]).filter(pa.array(keep, pa.bool_()))
+        left, right = batch.column("text").to_pylist(), batch.column("early_text").to_pylist()
+        for part in slices(left):
+            keep = pa.array(_similar(left[part], right[part]))
+            yield batch.select(["late"]).slice(part.start, part.stop - part.start).filter(keep)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,11 +108,11 @@ def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 def _may_match() -> Column:
     """Length and positional filter for two lines, ``a`` and ``b``, that meet on a token.
 
-    Up to the token they share at most what the shorter part holds, and behind it likewise.
+    Of the tokens that similar lines share, the first is in both prefixes, and all others stand
+    behind it. So it is enough to keep a pair where the rest of the shorter part still suffices.
     """
-    before = F.least("a.position", "b.position")
-    behind = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
-    return 100 * (before + behind) >= PERCENT * (F.col("a.size") + F.col("b.size") - before - behind)
+    most = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
+    return 100 * most >= PERCENT * (F.col("a.size") + F.col("b.size") - most)
 
 
 def surviving_lines(docs: DataFrame) -> DataFrame:
@@ -93,21 +121,16 @@ def surviving_lines(docs: DataFrame) -> DataFrame:
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                for number, line in enumerate(text.as_py().split("\n")):
-                    tokens = shingle_set(line)
-                    if len(tokens):
-                        digest = hashlib.blake2b(tokens.tobytes(), digest_size=16).digest()
-                        order = np.lexsort((tokens, counts.value[tokens % np.uint64(COUNTERS)]))
-                        first = tokens[order[: prefix_size(len(tokens))]].view(np.int64)
-                        rows.append((doc_id, number, digest, len(tokens), first))
-            types = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.list_(pa.int64()))
-            columns = [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [()] * 5, types)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "digest", "size", "tokens"])
-
-    lines = docs.mapInArrow(describe, "doc_id long, line long, digest binary, size long, tokens array<long>")
-    classes = lines.groupBy("digest").agg(F.min(F.struct("doc_id", "line", "size", "tokens")).alias("first"))
+            texts = batch.column("text").to_pylist()
+            for part in slices(texts):
+                text, line, *sums, size, ends, tokens = _describe(texts[part], counts.value)
+                ids = batch.column("doc_id").take(pa.array(text + part.start))
+                prefixes = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(tokens))
+                columns = [ids, *map(pa.array, (line, *sums, size)), prefixes]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "line", "sum", "other_sum", "size", "tokens"])
+
+    lines = docs.mapInArrow(describe, "doc_id long, line long, sum long, other_sum long, size long, tokens array<long>")
+    classes = lines.groupBy("sum", "other_sum").agg(F.min(F.struct("doc_id", "line", "size", "tokens")).alias("first"))
     classes = stored(classes.select(F.struct("first.doc_id", "first.line").alias("place"), "first.size", "first.tokens"), "lines")
     # A set of one token is similar to no other set.
     listed = classes.where("size > 1").select("place", "size", F.posexplode("tokens").alias("position", "token"))

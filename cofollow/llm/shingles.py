@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
 from cofollow.llm.rolling import RangeHash, mix
@@ -32,11 +34,51 @@ def shingle_set(text: str | None) -> np.ndarray:
         return np.zeros(0, np.uint64)
     words = RangeHash(data).of(starts, ends)
     width = min(WORDS, len(words))
-    count = len(words) - width + 1
-    hashes = np.full(count, width, np.uint64)
+    return np.unique(_shingles(words, np.arange(len(words) - width + 1), width))
+
+
+def _shingles(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The hashes of ``width`` words from each of ``starts``."""
+    hashes = np.full(len(starts), width, np.uint64)
     for i in range(width):
-        hashes = mix(hashes * _STEP + words[i : i + count])
-    return np.unique(hashes)
+        hashes = mix(hashes * _STEP + words[starts + i])
+    return hashes
+
+
+def line_shingles(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The :func:`shingle_set` of every line of ``texts``, as ``(line, hash)`` in ascending order.
+
+    Lines are numbered through all texts. Short lines are cheap, as no line is handled by itself.
+    """
+    data = np.frombuffer("\n".join(texts).encode("utf-8", "surrogatepass").lower(), np.uint8)
+    starts, ends = word_bounds(data)
+    words = RangeHash(data).of(starts, ends)
+    line = np.searchsorted(np.flatnonzero(data == 10), starts)
+    inside = np.flatnonzero(line[WORDS - 1 :] == line[: len(line) - WORDS + 1]) if len(line) >= WORDS else np.zeros(0, np.int64)
+    lines, hashes = [line[inside]], [_shingles(words, inside, WORDS)]
+    numbers, first, length = np.unique(line, return_index=True, return_counts=True)
+    for width in range(1, WORDS):
+        short = length == width
+        lines.append(numbers[short])
+        hashes.append(_shingles(words, first[short], width))
+    line, value = np.concatenate(lines), np.concatenate(hashes)
+    order = np.lexsort((value, line))
+    line, value = line[order], value[order]
+    new = np.ones(len(line), bool)
+    new[1:] = (line[1:] != line[:-1]) | (value[1:] != value[:-1])
+    return line[new], value[new]
+
+
+def slices(texts: Sequence[str], size: int = 1 << 20) -> Iterator[slice]:
+    """Cut ``texts`` into runs of about ``size`` characters, none inside a text."""
+    start = total = 0
+    for i, text in enumerate(texts):
+        total += len(text)
+        if total >= size:
+            yield slice(start, i + 1)
+            start, total = i + 1, 0
+    if start < len(texts):
+        yield slice(start, len(texts))
 
 
 def linked(left: np.ndarray, right: np.ndarray, percent: int = 75) -> bool:
