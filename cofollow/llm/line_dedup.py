@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cofollow.llm.rolling import mix
-from cofollow.llm.shingles import line_shingles, slices
+from cofollow.llm.shingles import by_line, line_sets, line_shingles, slices
 from cofollow.llm.storage import stored
 
 PERCENT = 75
@@ -42,13 +42,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
 
 
-def token_counts(docs: DataFrame) -> np.ndarray:
-    """How often the tokens of each counter stand in ``docs``; always the same size."""
+def token_classes(docs: DataFrame) -> np.ndarray:
+    """How frequent the tokens of each counter are in ``docs``: 0 to 255, eight classes to a doubling."""
     sums = docs.select("text").mapInArrow(_count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
     counts = np.zeros(COUNTERS, np.int64)
     for counter, n in sums.collect():
         counts[counter] = n
-    return counts
+    return np.minimum(8 * np.log2(counts + 1), 255).astype(np.uint8)
 
 
 def prefix_size(size: np.ndarray) -> np.ndarray:
@@ -56,11 +56,12 @@ def prefix_size(size: np.ndarray) -> np.ndarray:
     return size - -(-PERCENT * size // 100) + 1
 
 
-def _describe(texts: list[str], counts: np.ndarray) -> tuple[np.ndarray, ...]:
+def _describe(texts: list[str], classes: np.ndarray) -> tuple[np.ndarray, ...]:
     """Every line of ``texts`` that has words: text, line, two sums over its set, size, prefix ends and prefixes."""
     line, tokens = line_shingles(texts)
-    order = np.lexsort((tokens, counts[tokens % np.uint64(COUNTERS)], line))
-    tokens = tokens[order]
+    # With its class in front, a token sorts by rarity.
+    ranks = classes[tokens % np.uint64(COUNTERS)].astype(np.uint64) << np.uint64(56)
+    line, tokens = line_sets(line, ranks | tokens >> np.uint64(8))
     numbers, starts, sizes = np.unique(line, return_index=True, return_counts=True)
     sums = [np.add.reduceat(mix(tokens ^ np.uint64(salt)), starts) if len(starts) else tokens for salt in (1, 2)]
     prefixes = prefix_size(sizes)
@@ -72,10 +73,8 @@ def _describe(texts: list[str], counts: np.ndarray) -> tuple[np.ndarray, ...]:
 
 def _similar(left: list[str], right: list[str]) -> np.ndarray:
     """Whether each line of ``left`` is similar to the one at its place in ``right``."""
-    sets = [line_shingles(lines) for lines in (left, right)]
-    line, tokens = (np.concatenate(parts) for parts in zip(*sets))
-    order = np.lexsort((tokens, line))
-    line, tokens = line[order], tokens[order]
+    sets = [line_sets(*line_shingles(lines)) for lines in (left, right)]
+    line, tokens = by_line(*(np.concatenate(parts) for parts in zip(*sets)))
     twice = (line[1:] == line[:-1]) & (tokens[1:] == tokens[:-1])
     both = np.bincount(line[1:][twice], minlength=len(left))
     return (both > 0) & (100 * both >= PERCENT * (np.bincount(line, minlength=len(left)) - both))
@@ -117,13 +116,13 @@ def _may_match() -> Column:
 
 def surviving_lines(docs: DataFrame) -> DataFrame:
     """``(doc_id, line)`` of every line with words that no earlier line of ``docs`` resembles."""
-    counts = docs.sparkSession.sparkContext.broadcast(token_counts(docs))
+    frequency = docs.sparkSession.sparkContext.broadcast(token_classes(docs))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in slices(texts):
-                text, line, *sums, size, ends, tokens = _describe(texts[part], counts.value)
+                text, line, *sums, size, ends, tokens = _describe(texts[part], frequency.value)
                 ids = batch.column("doc_id").take(pa.array(text + part.start))
                 prefixes = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(tokens))
                 columns = [ids, *map(pa.array, (line, *sums, size)), prefixes]
@@ -134,14 +133,16 @@ def surviving_lines(docs: DataFrame) -> DataFrame:
     classes = stored(classes.select(F.struct("first.doc_id", "first.line").alias("place"), "first.size", "first.tokens"), "lines")
     # A set of one token is similar to no other set.
     listed = classes.where("size > 1").select("place", "size", F.posexplode("tokens").alias("position", "token"))
-    shared = listed.groupBy("token").agg(F.count("*").alias("n"), F.min("place").alias("early")).where("n > 1")
-    lists = stored(listed.join(shared.select("token", "early"), "token"), "line_lists")
+    # Stored, the tokens have a known size, by which Spark chooses how to join them.
+    shared = stored(listed.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token"), "shared_tokens")
+    lists = stored(listed.join(shared, "token"), "line_lists")
 
     wanted = lists.select("place.doc_id", "place.line").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
     texts = docs.join(wanted.hint("shuffle_hash"), "doc_id").mapInArrow(_cut, "doc_id long, line long, text string")
     texts = stored(texts.select(F.struct("doc_id", "line").alias("place"), "text"), "line_texts")
 
-    offers = lists.where("early < place").groupBy(F.col("place").alias("late")).agg(F.min("early").alias("early"))
+    firsts = lists.groupBy("token").agg(F.min("place").alias("early"))
+    offers = lists.join(firsts, "token").where("early < place").groupBy(F.col("place").alias("late")).agg(F.min("early").alias("early"))
     found = stored(_confirmed(offers, texts), "similar_lines")
     open_lists = lists.join(found.withColumnRenamed("late", "place"), "place", "left_anti").alias("a")
     met = open_lists.join(lists.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place")) & _may_match())

@@ -46,7 +46,7 @@ def _shingles(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
 
 
 def line_shingles(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The :func:`shingle_set` of every line of ``texts``, as ``(line, hash)`` in ascending order.
+    """The shingles of every line of ``texts``, as ``(line, hash)`` in no order, repeated ones included.
 
     Lines are numbered through all texts. Short lines are cheap, as no line is handled by itself.
     """
@@ -61,12 +61,24 @@ def line_shingles(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         short = length == width
         lines.append(numbers[short])
         hashes.append(_shingles(words, first[short], width))
-    line, value = np.concatenate(lines), np.concatenate(hashes)
-    order = np.lexsort((value, line))
-    line, value = line[order], value[order]
+    return np.concatenate(lines), np.concatenate(hashes)
+
+
+def by_line(line: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both arrays in the order of lines, then tokens."""
+    order = np.argsort(tokens)
+    # A narrow type is sorted in linear time.
+    narrow = line.astype(np.min_scalar_type(line.max(initial=0)))
+    order = order[np.argsort(narrow[order], kind="stable")]
+    return line[order], tokens[order]
+
+
+def line_sets(line: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct tokens of every line, in the order of :func:`by_line`."""
+    line, tokens = by_line(line, tokens)
     new = np.ones(len(line), bool)
-    new[1:] = (line[1:] != line[:-1]) | (value[1:] != value[:-1])
-    return line[new], value[new]
+    new[1:] = (line[1:] != line[:-1]) | (tokens[1:] != tokens[:-1])
+    return line[new], tokens[new]
 
 
 def slices(texts: Sequence[str], size: int = 1 << 20) -> Iterator[slice]:
