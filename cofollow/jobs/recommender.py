@@ -80,16 +80,26 @@ def recommend_step(spark: SparkSession, attempt: str, final: str, k: int = 10) -
     Returns ``(user_id, recs)`` as written.
     """
     stored = spark.read.text(f"{attempt}/{INDEX}").select(F.lit(INDEX).alias("file_name"), "value")
-    neighbors = SI.parse_signed_index(stored)
-    scoring, followed = split_neighbors(neighbors)
+    scoring, followed = split_neighbors(SI.parse_signed_index(stored))
     other = spark.read.parquet(f"{attempt}/{OTHER_EDGES}")
-    scoring = scoring.unionByName(other)
-    followed = followed.unionByName(other)
+    return _write_recommendations(scoring.unionByName(other), followed.unionByName(other), final, k)
+
+
+def recommend_from_index_folder(spark: SparkSession, index: str, final: str, k: int = 10) -> DataFrame:
+    """Like :func:`recommend_step`, from any folder of signed index text files.
+
+    Damaged lines are skipped, as are files and subfolders whose names start with ``_`` or ``.``.
+    """
+    scoring, followed = split_neighbors(SI.parse_signed_index(read_lines(spark, index)))
+    return _write_recommendations(scoring, followed, final, k)
+
+
+def _write_recommendations(scoring: DataFrame, followed: DataFrame, final: str, k: int) -> DataFrame:
     users = followed.select(F.col("follower_id").alias("user_id")).distinct()
     rows = render_recs(recommendation_lists(top_candidates(scoring, followed, k), users))
     write_lines(rows, final, order_by=[F.col("user_id")])
     parts = F.split(F.col("value"), "\t", 2)
-    return spark.read.text(final).select(
+    return followed.sparkSession.read.text(final).select(
         F.get(parts, 0).cast("long").alias("user_id"), F.get(parts, 1).alias("recs")
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cofollow.operators import sketches as S
 from cofollow.operators import words as W
-from cofollow.sources.lines import write_lines
+from cofollow.sources.lines import read_lines, write_lines
 from cofollow.sources.tables import read_table
 from cofollow.workdir import fresh_dir, settled
 
@@ -42,6 +42,13 @@ def word_count_lines(spark: SparkSession, data_dir: str, out_path: str | None =
     return counts.select("word", F.concat(F.col("word"), F.lit("\t"), F.col("n").cast("string")).alias("line"))
 
 
+def count_text_files(spark: SparkSession, path: str, out_path: str | None = None) -> DataFrame:
+    """Count the words of a text file or folder, write ``word<TAB>n`` lines by word, and return the counts."""
+    counts = settled(W.word_count(read_lines(spark, path), "value"), "word_counts")
+    write_lines(W.word_count_lines(counts), out_path or fresh_dir(spark, "text_file_words"), order_by=[W.utf8_order()])
+    return counts
+
+
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``(post_id, word)`` row per token occurrence."""
     return W.tokens(posts(spark, data_dir), "body", ["post_id"])

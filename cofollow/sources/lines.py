@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofollow.sources.commits import hadoop_fs
+
 # A path component starting with "_" or "." marks files that are not committed
 # output: attempt folders, markers and hidden files.
 UNCOMMITTED_PATH = r"(^|/)[_.]"
@@ -15,8 +17,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     Spark's text source splits on LF, CR and CRLF and skips ``_*`` and ``.*``
     files. Line numbers are not known to a split reader, so none are given.
+    ``file_name`` is relative to ``path``, or the bare name if ``path`` is a file.
     """
-    return spark.read.text(path).select(F.input_file_name().alias("file_name"), "value")
+    fs, root = hadoop_fs(spark, path)
+    root = fs.makeQualified(root).toUri().getRawPath().rstrip("/")
+    name = F.input_file_name()
+    below = F.regexp_replace(name, rf"^.*?\Q{root}\E/+", "")
+    relative = F.when(name.endswith(root), F.substring_index(name, "/", -1)).otherwise(below)
+    return spark.read.text(path).select(relative.alias("file_name"), "value")
 
 
 def committed(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
