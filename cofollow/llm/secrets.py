@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import base64
 import binascii
+import codecs
 import re
+import string
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -32,8 +34,10 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-#: A run that inflates to more than this many bytes is no text and stays as it is.
-INFLATED = 1 << 26
+#: Compressed content is held and searched in parts of about this many bytes.
+PART = 1 << 24
+#: The characters of secrets and encoded runs. No secret in any layer goes across another one.
+INSIDE = string.ascii_letters + string.digits + "+/_-=.%\\:\"' \t\r\n"
 
 Edit = tuple[int, int, str]
 Span = tuple[int, int, int]
@@ -48,47 +52,126 @@ def scan(text: str) -> list[Span]:
     return sorted(spans)
 
 
-def percent_edits(text: str) -> Iterator[Edit]:
+def percent_edits(text: str) -> Iterator[tuple[int, int, Iterable[str]]]:
     """Runs of percent escapes that hold UTF-8."""
     for found in PERCENT.finditer(text) if "%" in text else ():
         try:
-            yield found.start(), found.end(), bytes.fromhex(found[0].replace("%", "")).decode()
+            yield found.start(), found.end(), [bytes.fromhex(found[0].replace("%", "")).decode()]
         except UnicodeDecodeError:
             continue
 
 
-def unicode_edits(text: str) -> Iterator[Edit]:
+def unicode_edits(text: str) -> Iterator[tuple[int, int, Iterable[str]]]:
     """Runs of four-digit Unicode escapes, surrogate pairs joined."""
     for found in UNICODE.finditer(text) if "\\u" in text else ():
         try:
-            yield found.start(), found.end(), bytes.fromhex(found[0].replace("\\u", "")).decode("utf-16-be")
+            yield found.start(), found.end(), [bytes.fromhex(found[0].replace("\\u", "")).decode("utf-16-be")]
         except UnicodeDecodeError:
             continue
 
 
-def base64_edits(text: str) -> Iterator[Edit]:
-    """Base64 runs that hold readable text, as it is or under gzip or zlib."""
+def base64_edits(text: str) -> Iterator[tuple[int, int, Iterable[str]]]:
+    """Base64 runs that hold readable text, or anything under gzip or zlib."""
     for found in BASE64.finditer(text):
         run = found[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:
             data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-            if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-                data = inflated(data)
+            if depth := compression(data):
+                yield found.start(), found.end(), text_parts(inflated(data, depth))
+                continue
             plain = data.decode()
-        except (binascii.Error, UnicodeDecodeError, zlib.error):
+        except (binascii.Error, UnicodeDecodeError):
             continue
         if all(c.isprintable() or c.isspace() for c in plain):
-            yield found.start(), found.end(), plain
+            yield found.start(), found.end(), [plain]
+
+
+def is_packed(data: bytes) -> bool:
+    """Whether ``data`` begins like a gzip or zlib stream."""
+    return data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and int.from_bytes(data[:2], "big") % 31 == 0
+
 
+def compression(data: bytes) -> int:
+    """How many layers of gzip or zlib lie around the content of ``data``."""
+    first, seen = data[:PART], set()
+    # Data that inflates to itself is taken up once.
+    while is_packed(first) and first not in seen:
+        seen.add(first)
+        first = next(inflated(data, len(seen)), b"")
+        if not first:
+            return len(seen) - 1
+    return len(seen)
 
-def inflated(data: bytes) -> bytes:
-    """The content of a gzip or zlib stream; other data, and what is cut short, as it is."""
-    stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        plain = stream.decompress(data, INFLATED)
-    except zlib.error:
-        return data
-    return plain if stream.eof else data
+
+def inflated(data: bytes, depth: int) -> Iterator[bytes]:
+    """``data`` inflated ``depth`` times, in parts."""
+    parts = iter([data])
+    for _ in range(depth):
+        parts = inflate(parts)
+    return parts
+
+
+def inflate(parts: Iterator[bytes]) -> Iterator[bytes]:
+    """The content of all gzip or zlib streams that follow each other, in parts.
+
+    Zeros behind a stream are padding, and other bytes there stand as they are. Content that
+    breaks off before it fills a part is none.
+    """
+    stream, data, plain, ended = zlib.decompressobj(zlib.MAX_WBITS | 32), b"", bytearray(), False
+    for part in parts:
+        data += part
+        while True:
+            if stream.eof:
+                data = data.lstrip(b"\0")
+                if len(data) < 2:
+                    break
+                if not is_packed(data):
+                    plain += data
+                    data = b""
+                    break
+                stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+            try:
+                found = stream.decompress(data, PART)
+            except zlib.error:
+                if ended or len(plain) >= PART:
+                    yield bytes(plain)
+                return
+            plain += found
+            data = stream.unused_data if stream.eof else stream.unconsumed_tail
+            ended |= stream.eof
+            if len(plain) >= PART:
+                yield bytes(plain)
+                plain.clear()
+                ended = True
+            if not stream.eof and not data and len(found) < PART:
+                break
+        if ended and len(plain) >= PART:
+            yield bytes(plain)
+            plain.clear()
+    if ended and plain:
+        yield bytes(plain)
+
+
+def text_parts(parts: Iterator[bytes]) -> Iterator[str]:
+    """Text in parts that end where no secret and no encoded run can go on."""
+    decoder, held = codecs.getincrementaldecoder("utf-8")("replace"), ""
+    for part in parts:
+        held += decoder.decode(part)
+        if cut := len(held.rstrip(INSIDE)):
+            yield held[:cut]
+            held = held[cut:]
+    yield held + decoder.decode(b"", True)
+
+
+def outer(parts: Iterable[str], search: Callable[[str], None]) -> str:
+    """The first and last of ``parts``, which touch the text around them; ``search`` gets those between."""
+    parts = iter(parts)
+    first, last = next(parts, ""), ""
+    for part in parts:
+        if last:
+            search(last)
+        last = part
+    return first + last
 
 
 UNWRAP = (percent_edits, unicode_edits, base64_edits)
@@ -136,15 +219,28 @@ class Layer:
         return Layer("".join(parts), starts, sources)
 
 
-def hidden(text: str) -> set[Span]:
-    """Secrets that show only once layers of encoding are unwrapped, at their place in ``text``."""
+def hidden(text: str, around: frozenset[str] = frozenset()) -> set[Span]:
+    """Secrets that show only once layers of encoding are unwrapped, at their place in ``text``.
+
+    ``around`` holds the texts that ``text`` itself was found in.
+    """
     spans: set[Span] = set()
     work = [Layer(text, [0], [(0, len(text), True)])]
-    seen = {text}
+    seen = {text, *around}
     while work:
         layer = work.pop()
+        outside = around | {text, layer.text}
         for unwrap in UNWRAP:
-            edits = list(unwrap(layer.text))
+            edits = []
+            for start, end, parts in unwrap(layer.text):
+                begin, stop, _ = layer.source(start, end)
+
+                def search(part: str) -> None:
+                    if part not in outside:
+                        inside = {*scan(part), *hidden(part, outside)}
+                        spans.update((begin, kind, stop) for _, kind, _ in inside)
+
+                edits.append((start, end, outer(parts, search)))
             if not edits:
                 continue
             inner = layer.edited(edits)
