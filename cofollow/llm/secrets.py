@@ -9,7 +9,6 @@ layer knows which characters of the text its own characters came from.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import codecs
 import re
@@ -33,7 +32,11 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
 
 PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 UNICODE = re.compile(r"(?:\\u[0-9A-Fa-f]{4})+")
-BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Where base64 may begin: at the start of a run or behind a separator in it. Neither text nor
+#: compressed data begins with a separator.
+BASE64 = re.compile(r"(?<![A-Za-z0-9])(?=[A-Za-z0-9+/_-]{16})[A-Za-z0-9]")
+BASE64_LINE = re.compile(r"(?:\r?\n[\x20\t]*)?([A-Za-z0-9+/_-]+)")
+BASE64_END = re.compile(r"={0,2}")
 #: Compressed content is held and searched in parts of about this many bytes.
 PART = 1 << 24
 #: The characters of secrets and encoded runs. No secret in any layer goes across another one.
@@ -70,20 +73,75 @@ def unicode_edits(text: str) -> Iterator[tuple[int, int, Iterable[str]]]:
             continue
 
 
-def base64_edits(text: str) -> Iterator[tuple[int, int, Iterable[str]]]:
-    """Base64 runs that hold readable text, or anything under gzip or zlib."""
-    for found in BASE64.finditer(text):
-        run = found[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
-            data = base64.b64decode(run + "=" * (-len(run) % 4), validate=True)
-            if depth := compression(data):
-                yield found.start(), found.end(), text_parts(inflated(data, depth))
-                continue
-            plain = data.decode()
-        except (binascii.Error, UnicodeDecodeError):
+def base64_edits(text: str, wrapped: bool = False) -> Iterator[tuple[int, int, Iterable[str]]]:
+    """Base64 that holds UTF-8, or anything under gzip or zlib.
+
+    A run in which other characters follow the text is read as far as it holds text. Each line
+    is read by itself or, if ``wrapped``, lines of equal width and a shorter last one together.
+    """
+    at = 0
+    while found := BASE64.search(text, at):
+        start = at = found.start()
+        at += 1
+        head = decoded(text[start : start + 16])
+        if not is_packed(head) and utf8_length(head) < len(head):
             continue
-        if all(c.isprintable() or c.isspace() for c in plain):
-            yield found.start(), found.end(), [plain]
+        lines = base64_lines(text, start, wrapped)
+        if wrapped and len(lines) < 2:
+            continue
+        data = decoded("".join(text[a:b] for a, b in lines))
+        end = BASE64_END.match(text, lines[-1][1]).end()
+        if depth := compression(data):
+            yield start, end, text_parts(inflated(data, depth))
+        else:
+            size = utf8_length(data, final=True)
+            if size < len(data):
+                size -= size % 3
+                end = place(lines, size // 3 * 4)
+            if size < len(head):
+                continue
+            yield start, end, [data[:size].decode("utf-8", "ignore")]
+        at = end
+
+
+def wrapped_edits(text: str) -> Iterator[tuple[int, int, Iterable[str]]]:
+    """Base64 that goes on over line ends."""
+    return base64_edits(text, wrapped=True) if "\n" in text else iter(())
+
+
+def base64_lines(text: str, start: int, wrapped: bool) -> list[tuple[int, int]]:
+    """Where the lines of the base64 run at ``start`` stand."""
+    lines = [BASE64_LINE.match(text, start).span(1)]
+    width = lines[0][1] - start
+    while wrapped and (line := BASE64_LINE.match(text, lines[-1][1])) and len(line[1]) <= width:
+        lines.append(line.span(1))
+        if len(line[1]) < width:
+            break
+    return lines
+
+
+def place(lines: list[tuple[int, int]], count: int) -> int:
+    """Where the first ``count`` characters of ``lines`` end in the text."""
+    for start, end in lines:
+        if count <= end - start:
+            return start + count
+        count -= end - start
+    return lines[-1][1]
+
+
+def decoded(run: str) -> bytes:
+    """The bytes of unpadded base64 in either alphabet; a single character left over holds none."""
+    run = run[: len(run) - (len(run) % 4 == 1)].replace("-", "+").replace("_", "/")
+    return binascii.a2b_base64(run + "=" * (-len(run) % 4))
+
+
+def utf8_length(data: bytes, final: bool = False) -> int:
+    """How many bytes at the start of ``data`` are UTF-8; unless ``final``, the last character may be cut."""
+    try:
+        codecs.utf_8_decode(data, "strict", final)
+    except UnicodeDecodeError as error:
+        return error.start
+    return len(data)
 
 
 def is_packed(data: bytes) -> bool:
@@ -174,7 +232,7 @@ def outer(parts: Iterable[str], search: Callable[[str], None]) -> str:
     return first + last
 
 
-UNWRAP = (percent_edits, unicode_edits, base64_edits)
+UNWRAP = (percent_edits, unicode_edits, base64_edits, wrapped_edits)
 
 
 @dataclass
