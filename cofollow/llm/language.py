@@ -9,7 +9,7 @@ much as its classifier got right in training, so a few wrong bits do no harm.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +111,18 @@ def train(docs: DataFrame, per_language: int = SAMPLE) -> Model:
     return fit(rows, [lang for lang, _ in found])
 
 
+def _answers(texts: pa.Array, model: Model) -> tuple[list[str], list[float]]:
+    """The predicted language of each text and the share of belief it holds."""
+    names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+    values = [x.as_py() or "" for x in texts]
+    known = [i for i, text in enumerate(values) if model.languages and LETTER.search(text)]
+    if known:
+        best, belief = model.predict(np.stack([features(values[i]) for i in known]))
+        for i, k, score in zip(known, best, belief):
+            names[i], scores[i] = model.languages[k], float(score)
+    return names, scores
+
+
 def identify(docs: DataFrame, model: Model) -> DataFrame:
     """``(doc_id, lang_pred, score, ambiguous)`` for every row of ``docs (doc_id, text)``.
 
@@ -125,13 +137,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 512):
                 batch = whole.slice(at, 512)
-                names, scores = [UNKNOWN] * batch.num_rows, [0.0] * batch.num_rows
-                texts = [x.as_py() or "" for x in batch.column("text")]
-                known = [i for i, text in enumerate(texts) if model.languages and LETTER.search(text)]
-                if known:
-                    best, belief = model.predict(np.stack([features(texts[i]) for i in known]))
-                    for i, k, score in zip(known, best, belief):
-                        names[i], scores[i] = model.languages[k], float(score)
+                names, scores = _answers(batch.column("text"), model)
                 columns = [batch.column("doc_id"), pa.array(names), pa.array(scores, pa.float64())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "lang_pred", "score"])
 
@@ -141,9 +147,23 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` without the rows whose text is ``und``, all columns kept.
+    """``docs`` without the rows whose text is in no language: null or without a letter.
 
-    An ambiguous text is in some language and stays, as does a row without ``doc_id``.
+    All columns stay. An ambiguous text is in some language and stays, as does a row without
+    ``doc_id``. If the model knows no language, texts with letters still stay.
     """
-    rejected = identify(docs, model).where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    if not model.languages:
+        # With a single language to choose from, every text with a letter is in it.
+        model = replace(model, languages=["any"], codes=codewords(1))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        for whole in batches:
+            for at in range(0, whole.num_rows, 512):
+                batch = whole.slice(at, 512)
+                _, scores = _answers(batch.column("text"), model)
+                ids = batch.column("doc_id")
+                yield batch.filter(pa.array([score > 0 or not i.is_valid for i, score in zip(ids, scores)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
