@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cofollow.llm.storage import stored
+
 SALTS = 16
 
 
@@ -19,6 +21,11 @@ def normalised(text):
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
 
 
+def text_digest(content):
+    """The SHA-256 of ``content`` in UTF-8."""
+    return F.sha2(F.encode(content, "UTF-8"), 256)
+
+
 def exact_groups(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs (doc_id, text)``: its group of equal texts.
 
@@ -29,7 +36,7 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     Other columns are ignored, and an empty table gives an empty result.
     """
     content = docs.select("doc_id", normalised(F.col("text")).alias("content"))
-    content = content.withColumn("digest", F.sha2(F.encode("content", "UTF-8"), 256))
+    content = content.withColumn("digest", text_digest("content"))
     placed = content.withColumn("salt", F.pmod(F.spark_partition_id(), F.lit(SALTS)))
     salted = placed.groupBy("salt", "digest", "content").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("n"))
     whole = salted.groupBy("digest", "content").agg(F.min("keep_id").alias("keep_id"), F.sum("n").alias("group_size"))
@@ -46,9 +53,16 @@ def exact_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text stands in a row with a smaller ``doc_id``.
+    """``docs`` with one row left of each group of equal texts, one with the smallest ``doc_id``.
 
-    All columns stay. A row without ``doc_id`` cannot be named as a copy and stays.
+    All columns stay. A row without ``doc_id`` cannot be named as a copy and stays. Of different
+    texts that share a ``doc_id`` only those go that are copies themselves.
     """
-    copies = exact_groups(docs).where("doc_id <> keep_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    key = ["doc_id", "text_sha256"]
+    named = exact_groups(docs).where("doc_id is not null").groupBy(*key)
+    named = named.agg(F.first("kept").alias("kept"), F.count("*").alias("n"))
+    several = stored(named.where("n > 1 or not kept"), "exact_copies")
+    rows = docs.select("doc_id", text_digest(normalised(F.col("text"))).alias("text_sha256"), F.struct("*").alias("row"))
+    single = rows.join(several.select(*key), key, "left_anti")
+    first = rows.join(several.where("kept").select(*key), key, "left_semi").dropDuplicates(key)
+    return single.select("row.*").unionAll(first.select("row.*"))

@@ -189,7 +189,14 @@ def near_groups(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one document left of each component of near duplicates, all columns kept.
 
-    Documents without words and rows without ``doc_id`` stay.
+    Documents without words and rows without ``doc_id`` stay. Different texts that share a
+    ``doc_id`` are documents of their own; rows with the same ``doc_id`` and text stay or go together.
     """
-    dropped = near_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    own = F.xxhash64("doc_id", "text")
+    ids = docs.where("doc_id is not null").select("doc_id", own.alias("own")).groupBy("doc_id")
+    shared = ids.agg(F.min("own").alias("least"), F.max("own").alias("most")).where("least <> most")
+    shared = stored(shared.select("doc_id", F.lit(True).alias("shared")), "shared_ids")
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row")).join(shared, "doc_id", "left")
+    rows = rows.select(F.when(F.col("shared"), own).otherwise(F.col("doc_id")).alias("doc_id"), "text", "row")
+    dropped = near_groups(rows).where("not kept").select("doc_id")
+    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
