@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cofollow.llm import bpe, embedding_dedup, exact_dedup, language, line_dedup, near_dedup, packing, repeats, secrets
+from cofollow.llm import (
+    bpe,
+    embedding_dedup,
+    exact_dedup,
+    fingerprints,
+    language,
+    line_dedup,
+    near_dedup,
+    packing,
+    phrases,
+    repeats,
+    search,
+    secrets,
+)
 from cofollow.sources.tables import read_table
 
 
@@ -83,3 +96,20 @@ def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without lines that resemble an earlier one."""
     left = line_dedup.remove_similar_lines(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two thousand phrases of each language whose words belong together most."""
+    return phrases.set_phrases(read_table(spark, data_dir, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and how like it is to an edited text's and to the next document's."""
+    found = fingerprints.fingerprints(read_table(spark, data_dir, "documents"))
+    text = {c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")}
+    return found.withColumns(text)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
