@@ -1,7 +1,7 @@
 """Set phrases: neighbouring words that stand together more often than apart.
 
-Phrases are mined level by level over stored relations of occurrences, one row a document,
-sorted by place. A relation of one length is merge-joined with itself on adjacent places of a
+Phrases are mined level by level over stored relations of occurrences, sorted by place, with
+some whole pieces of a document to a row. A relation of one length is merge-joined with itself on adjacent places of a
 piece, which gives all phrases one word longer. Their groups are counted, and only occurrences
 of groups that can be frequent are stored for the next length: a phrase is never more frequent
 than its parts.
@@ -30,6 +30,7 @@ LEAST = 10
 BITS = 1 << 27
 _BUCKET = 1 << 15
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_ROW = 64
 _RELATION = "lang string, n_words long, place array<int>, phrase array<string>"
 
 _KIND = np.zeros(256, np.int8)
@@ -39,11 +40,11 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
 
-def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """Where each text's words begin in the list of all, their places, and the words.
+def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """The words of ``texts``: where rows begin in the list of all, their texts, places, and the words.
 
     Places count words and separators, so that the words of a piece, and only they, have
-    places without a gap between them.
+    places without a gap between them. A row takes in further pieces up to about ``_ROW`` words.
     """
     data = np.frombuffer(b"\n".join(texts), np.uint8)
     kind = _KIND[data]
@@ -51,14 +52,14 @@ def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     inside[1:-1] = kind == 0
     change = np.diff(inside)
     starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
-    separators = np.flatnonzero(kind == 2)
-    place = np.arange(len(starts)) + np.searchsorted(separators, starts)
-    begins = np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+    place = np.arange(len(starts)) + np.searchsorted(np.flatnonzero(kind == 2), starts)
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     letters = _LOWER[data[kind == 0]]
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters))
-    first = np.repeat(place[np.minimum(begins[:-1], len(place) - 1)], np.diff(begins)) if len(place) else place
-    return begins, place - first, words
+    piece = np.flatnonzero(np.diff(place, prepend=-2) > 1)
+    text = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts[piece], side="right")
+    new = (np.diff(text, prepend=-1) > 0) | (np.diff(piece // _ROW, prepend=-1) > 0)
+    return np.append(piece[new], len(starts)), text[new], place, words
 
 
 def _relation(lang: pa.Array, n_words: pa.Array, begins: np.ndarray, place: np.ndarray, phrase: pa.Array) -> pa.RecordBatch:
@@ -73,9 +74,8 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         for part in slices(texts):
-            begins, place, words = _occurrences(texts[part])
-            lang = batch.column("lang").slice(part.start, part.stop - part.start)
-            yield _relation(lang, pa.array(np.diff(begins), pa.int64()), begins, place, words)
+            begins, text, place, words = _occurrences(texts[part])
+            yield _relation(batch.column("lang").take(pa.array(text + part.start)), pa.array(np.diff(begins), pa.int64()), begins, place, words)
 
 
 class _Joined:
