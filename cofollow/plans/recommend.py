@@ -23,7 +23,7 @@ from cofollow.operators.pairs import (
     with_blocks,
 )
 from cofollow.operators.ranking import cap_neighbors, rank_candidates_spread, rank_top_k
-from cofollow.plans.topk import HEAVY_DEGREE, top_candidates
+from cofollow.plans.topk import HEAVY_DEGREE, plain_top_candidates, top_candidates
 
 REC_COLUMNS = ["user_id", "candidate_id", "n_common", "rec_rank"]
 
@@ -75,7 +75,9 @@ def who_to_follow_by_followers(edges: DataFrame, k: int = 10, heavy_degree: int
 
 def recommend_from_capped_index(edges: DataFrame, n: int = 10, scope: str = "both", k: int = 10) -> DataFrame:
     """Recommend from an index capped at ``n`` entries per account (see :func:`cap_neighbors`)."""
-    return recommend_from_neighbors(cap_neighbors(tag_neighbors(edges), n, scope), k)
+    # No account keeps more than n followers, so every pair can be listed.
+    scoring, followed = split_neighbors(cap_neighbors(tag_neighbors(edges), n, scope))
+    return plain_top_candidates(scoring, followed, k)
 
 
 def cap_changed_recommendations(exact: DataFrame, capped: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cofollow.operators.edges import clean_edges
+from cofollow.operators.pairs import cofollower_pairs, common_counts, exclude_followed
+from cofollow.operators.ranking import rank_top_k
 from cofollow.operators.words import word_count_by
 from cofollow.plans.topk import top_candidates
 from cofollow.sources import commits as C
@@ -36,9 +38,9 @@ def utc_day(ts: Column | str) -> Column:
 BATCH_SCHEMA = "batch_key bigint, n_rows bigint"
 
 
-def _pending_batches(spark: SparkSession, keyed: DataFrame, store: str) -> DataFrame:
-    """``(batch_key, n_rows)`` of the batches that are new or have grown since their commit."""
-    applied = C.read_upserts(spark, f"{store}/batches", ["batch_key"], BATCH_SCHEMA)
+def _pending_batches(spark: SparkSession, keyed: DataFrame, log: str, part: str = "") -> DataFrame:
+    """``(batch_key, n_rows)`` of the batches that are new or have grown since their commit in ``log``."""
+    applied = C.read_upserts(spark, log, ["batch_key"], BATCH_SCHEMA, part)
     found = keyed.groupBy("batch_key").agg(F.count(F.lit(1)).alias("n_rows"))
     return settled(found.join(applied, ["batch_key", "n_rows"], "left_anti"), "pending_batches")
 
@@ -63,7 +65,7 @@ def merge_follow_batches(spark: SparkSession, follows: DataFrame, store: str) ->
     Rows with a null followee are not merged.
     """
     keyed = follows.where(F.col("followee_id").isNotNull()).withColumn("batch_key", utc_day("ingested_at"))
-    batches = _pending_batches(spark, keyed, store)
+    batches = _pending_batches(spark, keyed, f"{store}/batches")
     keys, times = ["follower_id", "followee_id"], ["first_followed_at", "first_ingested_at"]
     old = C.read_upserts(spark, f"{store}/edges", keys, EDGE_STATE_SCHEMA)
     if batches.isEmpty():
@@ -91,7 +93,7 @@ def merge_word_count_batches(spark: SparkSession, posts: DataFrame, store: str,
     The store keeps each day's counts, so a day that has grown is counted anew and replaced.
     """
     keyed = posts.withColumn("batch_key", utc_day("posted_at"))
-    batches = _pending_batches(spark, keyed, store)
+    batches = _pending_batches(spark, keyed, f"{store}/batches")
     if not batches.isEmpty():
         counts = word_count_by(keyed.join(batches, "batch_key", "left_semi"), text_col, ["batch_key"])
         _commit(spark, f"{store}/days", counts, batches.select("batch_key"))
@@ -103,73 +105,80 @@ def merge_word_count_batches(spark: SparkSession, posts: DataFrame, store: str,
 # --- recommendations -----------------------------------------------------------
 
 
-def recommendations_for(edges: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
-    """Top-``k`` rows of the given users only, over the whole edge set."""
-    return top_candidates(edges, edges, k, users=users)
+# Up to this share of users with new follows, scores are changed pair by pair; beyond it, all
+# lists are made anew, which costs less then.
+CHANGED_SHARE = 0.1
+
+
+def changed_lists(edges: DataFrame, movers: DataFrame, current: DataFrame, k: int) -> DataFrame:
+    """New lists of all users whose scores the follows of ``movers`` can have changed.
+
+    ``edges`` is the graph with the new follows, ``current`` the stored lists. Only scores with a
+    mover at one end change. A mover's own list is made from all its scores. Anyone else keeps
+    its list, into which movers with a higher score than before can move up: no score ever falls,
+    and what the user follows has not changed.
+    """
+    scores = settled(common_counts(cofollower_pairs(edges, users=movers)), "changed_scores")
+    turned = scores.select(F.col("candidate_id").alias("user_id"), F.col("user_id").alias("candidate_id"), "n_common")
+    others = turned.join(movers, "user_id", "left_anti")
+    open_scores = exclude_followed(scores.unionByName(others), edges)
+    kept = current.drop("rec_rank").join(others.select("user_id").distinct(), "user_id", "left_semi")
+    best = open_scores.unionByName(kept).groupBy("user_id", "candidate_id").agg(F.max("n_common").alias("n_common"))
+    return rank_top_k(best, k)
 
 
 def apply_edge_batch(
-    spark: SparkSession, store: str, new_rows: DataFrame, batch_key: int, k: int = 10
+    spark: SparkSession, store: str, new_rows: DataFrame, version: int, k: int = 10, batches: DataFrame | None = None
 ) -> None:
     """Apply one batch of follow rows to a stored who-to-follow table.
 
-    The store keeps the distinct edge set (``<store>/edges``) and the
-    recommendation rows as an upsert log keyed by user (``<store>/recs``).
-    Only users whose scores or exclusions a new edge can change are
-    recomputed: the followers of every newly followed account, the new
-    followers among them. Of those, only users whose list actually differs
-    are written; a user whose list became empty is written as deleted.
+    Everything that the batch changes goes into one version of the store, which counts only once
+    it is complete: the edges it adds, the lists that differ from before, and the days applied
+    (``batches``). A user whose list became empty is written as deleted. A run that stops
+    in between leaves the store as it was, and is repeated with all rows that are there by then.
     """
-    edges_root = f"{store}/edges"
-    if any(v == batch_key for v, _ in C.complete_versions(spark, edges_root)):
+    if any(v == version for v, _ in C.complete_versions(spark, store)):
         return
-    old_edges = C.read_snapshot(spark, edges_root, "table")
+    folder = C.new_version(store, version)
+    known = C.read_appended(spark, store, "edges")
     incoming = clean_edges(new_rows).distinct()
-    fresh = incoming if old_edges is None else incoming.join(old_edges, ["follower_id", "followee_id"], "left_anti")
-    all_edges = incoming if old_edges is None else old_edges.unionByName(fresh)
-
-    # The edge set of this batch is written first: the recomputation below
-    # reads it back instead of re-deriving it from the inputs.
-    folder = C.new_version(edges_root, batch_key)
-    all_edges.write.parquet(f"{folder}/table")
-    merged = spark.read.parquet(f"{folder}/table")
-
-    touched_accounts = fresh.select(F.col("followee_id").alias("via_id")).distinct()
-    affected = (
-        merged.join(touched_accounts, merged.followee_id == touched_accounts.via_id, "left_semi")
-        .select(F.col("follower_id").alias("user_id"))
-        .distinct()
-    )
-    # The affected users' new lists are written once and read back, so the
-    # comparison and the commit below do not each recompute the scoring.
-    recommendations_for(merged, affected, k).write.parquet(f"{folder}/candidates")
-    new_recs = spark.read.parquet(f"{folder}/candidates")
-    current = C.read_upserts(spark, f"{store}/recs", ["user_id"], REC_SCHEMA).join(affected, "user_id", "left_semi")
+    fresh = incoming if known is None else incoming.join(known, ["follower_id", "followee_id"], "left_anti")
+    fresh.write.parquet(f"{folder}/edges")
+    fresh = spark.read.schema(fresh.schema).parquet(f"{folder}/edges")
+    edges = fresh if known is None else known.unionByName(fresh)
+
+    current = C.read_upserts(spark, store, ["user_id"], REC_SCHEMA)
+    movers = fresh.select(F.col("follower_id").alias("user_id")).distinct()
+    few = known is not None and movers.count() <= CHANGED_SHARE * known.select("follower_id").distinct().count()
+    lists = changed_lists(edges, movers, current, k) if few else top_candidates(edges, edges, k)
     row_cols = ["user_id", "candidate_id", "n_common", "rec_rank"]
+    lists = settled(lists.select(*row_cols), "new_lists")
+    # Lists not made anew stay; movers may have lost theirs.
+    seen = current.join(lists.select("user_id").unionByName(movers).distinct(), "user_id", "left_semi") if few else current
     changed = (
-        new_recs.withColumn("_new", F.lit(1))
-        .join(current.withColumn("_old", F.lit(1)), row_cols, "full_outer")
+        lists.withColumn("_new", F.lit(1))
+        .join(seen.withColumn("_old", F.lit(1)), row_cols, "full_outer")
         .where(F.col("_new").isNull() | F.col("_old").isNull())
         .select("user_id")
         .distinct()
     )
-    changed.write.parquet(f"{folder}/changed")
-    changed = spark.read.parquet(f"{folder}/changed")
-    C.write_upserts(spark, f"{store}/recs", batch_key, new_recs.join(changed, "user_id", "left_semi"), changed)
-    C.mark_done(spark, folder, batch_key)
+    changed = settled(changed, "changed_users")
+    C.write_changes(spark, folder, version, lists.join(changed, "user_id", "left_semi"), changed)
+    if batches is not None:
+        C.write_changes(spark, folder, version, batches, ["batch_key"], "batch_")
+    C.mark_done(spark, folder, version)
 
 
 def read_recommendations(spark: SparkSession, store: str) -> DataFrame:
     """The current who-to-follow table of a store."""
-    return C.read_upserts(spark, f"{store}/recs", ["user_id"], REC_SCHEMA)
+    return C.read_upserts(spark, store, ["user_id"], REC_SCHEMA)
 
 
 def refresh_recommendation_batches(spark: SparkSession, follows: DataFrame, store: str, k: int = 10) -> DataFrame:
     """Apply every pending ingest day of ``follows`` to the store in one commit; return the table."""
     keyed = follows.where(F.col("followee_id").isNotNull()).withColumn("batch_key", utc_day("ingested_at"))
-    batches = _pending_batches(spark, keyed, store)
+    batches = _pending_batches(spark, keyed, store, "batch_")
     if not batches.isEmpty():
         rows = keyed.join(batches, "batch_key", "left_semi")
-        apply_edge_batch(spark, store, rows, _next_version(spark, f"{store}/edges"), k)
-        _commit(spark, f"{store}/batches", batches, batches.select("batch_key"))
+        apply_edge_batch(spark, store, rows, _next_version(spark, store), k, batches)
     return read_recommendations(spark, store)

@@ -1,29 +1,19 @@
 """Exact top-k candidates without listing the pairs of heavy accounts.
 
-The score of ``v`` for ``u`` is the number of accounts ("vias") both belong
-to as followers. An ordinary via with ``d`` followers yields ``d(d - 1)``
-pairs, which are enumerated and counted. A heavy via (more than
-``heavy_degree`` followers) would yield far too many, so its pairs are never
-listed. Instead:
-
-* Each account gets its *signature*: the sorted set of heavy vias it follows.
-  Accounts with the same signature form a *class*. Every heavy via adds 1 to
-  a pair exactly when both ends follow it, so the heavy part of a score is
-  ``|sig(u) ∩ sig(v)|``, a function of the two classes.
-* A candidate with light pairs gets its full score: the counted light part
-  plus the signature overlap, looked up for that pair.
-* By heavy vias alone, all members of a class score the same. Ties rank by lower
-  id, so of each class sharing a heavy via with ``u``'s, only the
-  ``m(u) = k + |accounts u follows| + 1`` lowest-id members matter: any member that
-  ``u`` does not follow and that comes before a kept candidate also ranks before it.
-* A pair found both ways keeps its higher score, the full one.
-
-Work grows with the light pairs plus ``m(u)`` per remaining user and sharing
-class, instead of ``d^2`` per heavy via. Only the ``max_heavy`` heaviest vias
-above the threshold are scored this way, which bounds the classes at
-``2 ** max_heavy`` and lets the plan choose them with a top-n, no driver
-round trip; other vias above the threshold are listed pair by pair, with
-each split into hash blocks.
+The score of ``v`` for ``u`` is the number of accounts ("vias") both belong to as
+followers. A via with ``d`` followers yields ``d(d - 1)`` pairs. Those of ordinary vias are
+listed and counted. Of heavy ones (more than ``heavy_degree`` followers), however many there
+are, only what a bound on scores leaves open is listed:
+
+* Each user meets the ``first`` followers with the lowest ids of every heavy via it follows.
+  Ties rank by lower id, so these are the best of all that share this via alone.
+* These candidates and those met on ordinary vias get their full scores. The ``k``-th best is
+  what any other candidate has to beat.
+* A candidate not met so far shares only heavy vias with the user, so it scores at most their
+  number. Most users follow too few for that to matter, and are done.
+* For the others, a candidate that shares ``m`` of ``h`` heavy vias shares one of the
+  ``h - m + 1`` that have the fewest followers. Only those are expanded, and only to
+  followers with enough heavy vias of their own from there on.
 """
 
 from __future__ import annotations
@@ -38,21 +28,25 @@ from cofollow.operators.pairs import (
     exclude_followed,
     pair_join_partitions,
 )
-from cofollow.operators.ranking import number_within, rank_top_k
+from cofollow.operators.ranking import rank_top_k
+from cofollow.workdir import settled
 
-# Vias with more followers than this are scored through signatures.
+# Vias with more followers than this are heavy: their pairs are not listed.
 HEAVY_DEGREE = 512
-# Most vias scored through signatures; heavier-than-threshold vias beyond
-# these are listed pair by pair in hub blocks.
-MAX_HEAVY = 8
+# Followers of a heavy via that every follower of it is compared with.
+FIRST = 128
 
 REC_COLUMNS = ["user_id", "candidate_id", "n_common", "rec_rank"]
 
 
-def _only(df: DataFrame, users: DataFrame | None, col: str = "user_id") -> DataFrame:
-    if users is None:
-        return df
-    return df.join(users.select(F.col("user_id").alias(col)), col, "left_semi")
+def _only(df: DataFrame, users: DataFrame | None) -> DataFrame:
+    return df if users is None else df.join(users.select("user_id"), "user_id", "left_semi")
+
+
+def plain_top_candidates(scoring: DataFrame, followed: DataFrame, k: int = 10, users: DataFrame | None = None) -> DataFrame:
+    """:func:`top_candidates` by listing every pair, for edges without heavy vias."""
+    scores = common_counts(cofollower_pairs(scoring, HUB_BLOCK, users))
+    return rank_top_k(exclude_followed(scores, followed), k).select(*REC_COLUMNS)
 
 
 def top_candidates(
@@ -60,88 +54,75 @@ def top_candidates(
     followed: DataFrame,
     k: int = 10,
     heavy_degree: int = HEAVY_DEGREE,
-    max_heavy: int = MAX_HEAVY,
+    first: int = FIRST,
     users: DataFrame | None = None,
 ) -> DataFrame:
     """Each user's ``k`` best candidates: ``(user_id, candidate_id, n_common, rec_rank)``.
 
-    ``scoring`` is a distinct edge table whose followees are the vias;
-    ``followed`` is the edge table of exclusions (a user is never offered an
-    account it follows there). ``users`` restricts the result to those users.
+    ``scoring`` is a distinct edge table whose followees are the vias; ``followed`` is the edge
+    table of exclusions (a user is never offered an account it follows there). ``users``
+    restricts the result to those users.
     """
     members = scoring.select(F.col("follower_id").alias("member_id"), F.col("followee_id").alias("via_id"))
     degree = members.groupBy("via_id").agg(F.count(F.lit(1)).alias("d"))
-    # At most max_heavy vias, so at most 2 ** max_heavy signature classes.
-    heavy_vias = (
-        degree.where(F.col("d") > heavy_degree).orderBy(F.desc("d"), F.asc("via_id")).limit(max_heavy).select("via_id")
-    )
-    heavy = members.join(heavy_vias, "via_id", "left_semi")
-    signatures = heavy.groupBy("member_id").agg(F.sort_array(F.collect_list("via_id")).alias("sig"))
-    classes = signatures.groupBy("sig").agg(F.count(F.lit(1)).alias("class_size"))
-
-    light = members.join(heavy_vias, "via_id", "left_anti").select(
-        F.col("member_id").alias("follower_id"), F.col("via_id").alias("followee_id")
-    )
-    light_scores = common_counts(cofollower_pairs(light, HUB_BLOCK, users))
-
-    # Classes are few: number them, and attach the number to their members.
-    numbered = classes.withColumn("class_id", F.row_number().over(Window.orderBy("sig")).cast("int"))
-    member_class = signatures.join(numbered.select("sig", "class_id"), "sig", "inner").select("member_id", "class_id", "sig")
-
-    sig_u = member_class.select(F.col("member_id").alias("user_id"), F.col("sig").alias("sig_u"))
-    sig_v = member_class.select(F.col("member_id").alias("candidate_id"), F.col("sig").alias("sig_v"))
-    none = F.array().cast("array<bigint>")
-    overlap = F.size(F.array_intersect(F.coalesce("sig_u", none), F.coalesce("sig_v", none)))
-    light_full = (
-        light_scores.join(sig_u, "user_id", "left")
-        .join(sig_v, "candidate_id", "left")
-        .select("user_id", "candidate_id", (F.col("n_common") + overlap).alias("n_common"))
+    heavy_vias = settled(degree.where(F.col("d") > heavy_degree), "heavy_vias")
+    if heavy_vias.isEmpty():
+        return plain_top_candidates(scoring, followed, k, users)
+
+    heavy = settled(members.join(heavy_vias, "via_id"), "heavy_members")
+    lowest = Window.partitionBy("via_id").orderBy("member_id")
+    firsts = heavy.withColumn("place", F.row_number().over(lowest)).where(F.col("place") <= first)
+    firsts = settled(firsts.select("via_id", "member_id", "d"), "first_followers")
+    reached = firsts.groupBy("via_id").agg(F.max("member_id").alias("reached"))
+    # Heavy vias of each account, those with the fewest followers first.
+    via = F.struct("d", "via_id")
+    sets = heavy.join(reached, "via_id").groupBy("member_id").agg(
+        F.array_sort(F.collect_list(via)).alias("heavy"), F.min("reached").alias("reached")
     )
+    sets = settled(sets.withColumn("vias", F.col("heavy.via_id")), "heavy_sets")
 
-    # Only users in a class can have heavy-only candidates; the counts below
-    # cover just them, and are empty when no via is heavy.
-    class_users = _only(member_class.select(F.col("member_id").alias("user_id")), users)
-
-    # Pairs of classes sharing at least one heavy via, with the overlap size.
-    via_of_class = numbered.select("class_id", F.explode("sig").alias("via_id"))
-    class_pairs = (
-        via_of_class.withColumnRenamed("class_id", "u_class")
-        .join(via_of_class.withColumnRenamed("class_id", "v_class"), "via_id", "inner")
-        .groupBy("u_class", "v_class")
-        .agg(F.count(F.lit(1)).alias("overlap"))
-        .join(numbered.select(F.col("class_id").alias("v_class"), "class_size"), "v_class", "inner")
-    )
-
-    follow_counts = (
-        followed.select(F.col("follower_id").alias("user_id"))
-        .join(class_users, "user_id", "left_semi")
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n_follows"))
-    )
-    needs = (
-        _only(member_class.select(F.col("member_id").alias("user_id"), F.col("class_id").alias("u_class")), users)
-        .join(follow_counts, "user_id", "left")
-        .select(
-            "user_id",
-            "u_class",
-            (F.lit(k + 1) + F.coalesce("n_follows", F.lit(0))).alias("m"),
-        )
-    )
-    positions = number_within(member_class.select("class_id", "member_id"), ["class_id"], [F.asc("member_id")], "pos")
-    # The request rows expand m-fold from a small table; a fixed partition
-    # count keeps the expansion from landing in the few tasks adaptive
-    # execution would size for the small input.
+    light = scoring.join(heavy_vias.select(F.col("via_id").alias("followee_id")), "followee_id", "left_anti")
+    listed = common_counts(cofollower_pairs(light.select("follower_id", "followee_id"), HUB_BLOCK, users))
     n = pair_join_partitions(scoring)
-    requests = needs.repartition(n, "user_id").join(class_pairs, "u_class", "inner").select(
-        "user_id",
-        F.col("v_class").alias("class_id"),
-        "overlap",
-        F.explode(F.sequence(F.lit(1), F.least(F.col("m"), F.col("class_size")).cast("int"))).alias("pos"),
-    )
-    heavy_only = (
-        requests.join(positions, ["class_id", "pos"], "inner")
-        .select("user_id", F.col("member_id").alias("candidate_id"), F.col("overlap").alias("n_common"))
-        .where(F.col("user_id") != F.col("candidate_id"))
+    blocks = F.ceil(F.col("d") / F.lit(HUB_BLOCK)).cast("int")
+    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    own_block = lambda account: F.pmod(F.xxhash64(account), blocks).cast("int")
+    sides = _only(heavy.withColumnRenamed("member_id", "user_id"), users)
+    sides = sides.select("user_id", "via_id", own_block("user_id").alias("block"))
+    met = (
+        sides.repartition(n, "via_id", "block")
+        .join(firsts.select(F.col("member_id").alias("candidate_id"), "via_id", every_block.alias("block")), ["via_id", "block"])
+        .where("user_id <> candidate_id")
+        .select("user_id", "candidate_id", F.lit(0).cast("long").alias("n_common"))
     )
-    scores = light_full.unionByName(heavy_only).groupBy("user_id", "candidate_id").agg(F.max("n_common").alias("n_common"))
-    return rank_top_k(exclude_followed(scores, followed), k).select(*REC_COLUMNS)
+    scores = listed.unionByName(met).groupBy("user_id", "candidate_id").agg(F.sum("n_common").alias("n_common"))
+    best = rank_top_k(exclude_followed(_with_heavy(scores, sets), followed), k)
+    best = settled(best.select(*REC_COLUMNS), "first_candidates")
+
+    last = best.where(F.col("rec_rank") == k).select("user_id", F.col("n_common").alias("least"), F.col("candidate_id").alias("last"))
+    # All that is left comes after `reached`, so it loses ties with lists that end before.
+    wanted = F.coalesce(F.col("least") + (F.col("last") <= F.col("reached")).cast("int"), F.lit(1))
+    undone = _only(sets.withColumnRenamed("member_id", "user_id"), users).join(last, "user_id", "left")
+    undone = undone.withColumn("wanted", wanted).where(F.size("heavy") >= F.col("wanted"))
+    rarest = F.explode(F.slice("heavy", F.lit(1), F.size("heavy") - F.col("wanted").cast("int") + 1)).alias("via")
+    left = undone.select("user_id", "wanted", rarest).select("user_id", "wanted", "via.*")
+    left = left.select("user_id", "wanted", "via_id", own_block("user_id").alias("left_block"), every_block.alias("right_block"))
+    right = sets.select(F.col("member_id").alias("candidate_id"), F.size("heavy").alias("h"), F.posexplode("heavy").alias("place", "via"))
+    right = right.select("candidate_id", (F.col("h") - F.col("place")).alias("onward"), "via.*")
+    right = right.select("candidate_id", "onward", "via_id", own_block("candidate_id").alias("right_block"), every_block.alias("left_block"))
+    keys = ["via_id", "left_block", "right_block"]
+    more = left.repartition(n, *keys).join(right.repartition(n, *keys), keys)
+    more = more.where("onward >= wanted and user_id <> candidate_id").select("user_id", "candidate_id").distinct()
+    more = exclude_followed(_with_heavy(more.withColumn("n_common", F.lit(0).cast("long")), sets), followed)
+    # A candidate found both ways keeps its higher score, the full one.
+    found = best.drop("rec_rank").unionByName(more).groupBy("user_id", "candidate_id").agg(F.max("n_common").alias("n_common"))
+    return rank_top_k(found, k).select(*REC_COLUMNS)
+
+
+def _with_heavy(scores: DataFrame, sets: DataFrame) -> DataFrame:
+    """``scores`` raised by the number of heavy vias that both accounts follow."""
+    for side in ("user", "candidate"):
+        scores = scores.join(sets.select(F.col("member_id").alias(f"{side}_id"), F.col("vias").alias(f"{side}_vias")), f"{side}_id", "left")
+    shared = F.coalesce(F.size(F.array_intersect("user_vias", "candidate_vias")), F.lit(0))
+    shared = F.when(F.col("user_vias").isNull() | F.col("candidate_vias").isNull(), 0).otherwise(shared)
+    return scores.select("user_id", "candidate_id", (F.col("n_common") + shared).alias("n_common"))

@@ -8,7 +8,7 @@ micro-batch id), which makes reapplying a committed batch a no-op.
 
 Two shapes are used:
 
-* snapshot stores (:func:`read_snapshot`): every version holds the whole table;
+* appended datasets (:func:`read_appended`): a version holds only the rows it added;
 * upsert logs (:func:`read_upserts`): a version holds only the keys it changed,
   and a key's rows are those of the latest version that touched it, so rows of
   unchanged keys are never rewritten.
@@ -59,34 +59,42 @@ def mark_done(spark: SparkSession, folder: str, n: int) -> None:
     spark.createDataFrame([(n,)], "version long").coalesce(1).write.parquet(f"{folder}/{DONE}")
 
 
-def read_snapshot(spark: SparkSession, root: str, part: str) -> DataFrame | None:
-    """Dataset ``part`` of the latest complete version, or ``None`` for an empty store."""
-    versions = complete_versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{versions[-1][1]}/{part}")
-
-
-def write_upserts(spark: SparkSession, root: str, n: int, rows: DataFrame, touched: DataFrame) -> None:
+def write_upserts(spark: SparkSession, root: str, n: int, rows: DataFrame, touched: DataFrame | list[str]) -> None:
     """Commit version ``n`` of an upsert log: new ``rows`` for the ``touched`` keys.
 
-    A touched key without rows is deleted. Does nothing when ``n`` is already
-    committed.
+    A touched key without rows is deleted. Given column names, the keys of ``rows`` are
+    touched. Does nothing when ``n`` is already committed.
     """
     if any(v == n for v, _ in complete_versions(spark, root)):
         return
     folder = new_version(root, n)
-    rows.withColumn(VERSION, F.lit(n).cast("long")).write.parquet(f"{folder}/rows")
-    touched.withColumn(VERSION, F.lit(n).cast("long")).write.parquet(f"{folder}/touched")
+    write_changes(spark, folder, n, rows, touched)
     mark_done(spark, folder, n)
 
 
-def read_upserts(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+def write_changes(
+    spark: SparkSession, folder: str, n: int, rows: DataFrame, touched: DataFrame | list[str], part: str = ""
+) -> None:
+    """Put the changes of one upsert log, named ``part``, into the folder of version ``n``."""
+    rows.withColumn(VERSION, F.lit(n).cast("long")).write.parquet(f"{folder}/{part}rows")
+    if isinstance(touched, list):
+        # Read back, the rows are not computed a second time.
+        touched = spark.read.schema(rows.schema).parquet(f"{folder}/{part}rows").select(*touched).distinct()
+    touched.withColumn(VERSION, F.lit(n).cast("long")).write.parquet(f"{folder}/{part}touched")
+
+
+def read_upserts(spark: SparkSession, root: str, keys: list[str], schema: str, part: str = "") -> DataFrame:
     """The current table of an upsert log: for each key, the rows of the latest version touching it."""
     versions = complete_versions(spark, root)
     if not versions:
         return spark.createDataFrame([], schema)
-    touched = spark.read.parquet(*[f"{folder}/touched" for _, folder in versions])
+    touched = spark.read.parquet(*[f"{folder}/{part}touched" for _, folder in versions])
     latest = touched.groupBy(*keys).agg(F.max(VERSION).alias(VERSION))
-    rows = spark.read.schema(f"{schema}, {VERSION} long").parquet(*[f"{folder}/rows" for _, folder in versions])
+    rows = spark.read.schema(f"{schema}, {VERSION} long").parquet(*[f"{folder}/{part}rows" for _, folder in versions])
     return rows.join(latest, [*keys, VERSION], "left_semi").drop(VERSION)
+
+
+def read_appended(spark: SparkSession, root: str, part: str) -> DataFrame | None:
+    """The rows that all complete versions added to dataset ``part``, or ``None`` for an empty store."""
+    versions = complete_versions(spark, root)
+    return spark.read.parquet(*[f"{folder}/{part}" for _, folder in versions]) if versions else None

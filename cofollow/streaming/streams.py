@@ -81,7 +81,7 @@ def distinct_edges_stream(
 
 def _upsert_sink(root: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        C.write_upserts(batch.sparkSession, root, int(batch_id), batch, batch.select(*keys))
+        C.write_upserts(batch.sparkSession, root, int(batch_id), batch, keys)
 
     return write
 
@@ -139,7 +139,7 @@ def who_to_follow_stream(
     """Keep each user's top-``k`` list current in ``store`` as follow rows arrive.
 
     Every micro-batch goes through :func:`cofollow.plans.refresh.apply_edge_batch`,
-    which recomputes only affected users and rewrites only changed lists.
+    which rescores only pairs that new follows change and rewrites only changed lists.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:

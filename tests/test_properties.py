@@ -142,12 +142,16 @@ def test_heavy_accounts_scored_without_pairs(graph, heavy_degree):
     assert got == _brute_force(rows)
 
 
-@pytest.mark.parametrize("max_heavy", [0, 1, 3])
-def test_heavy_accounts_beyond_the_limit_are_listed(graph, max_heavy):
+@pytest.mark.parametrize("first", [1, 3, 40])
+def test_fifty_hubs(spark, first):
+    """Most follows go to fifty hubs, so lists are decided by how many of them users share."""
     from cofollow.plans.topk import top_candidates
 
-    rows, edges = graph
-    assert _by_user(top_candidates(edges, edges, 10, heavy_degree=2, max_heavy=max_heavy)) == _brute_force(rows)
+    rng = random.Random(first)
+    rows = [(u, 1000 + int(50 * rng.random() ** 2)) for u in range(150) for _ in range(rng.randrange(1, 14))]
+    rows += [(u, 2000 + rng.randrange(60)) for u in range(150)] + [(u, rng.randrange(150)) for u in range(0, 150, 3)]
+    edges = distinct_edges(spark.createDataFrame(rows, "follower_id bigint, followee_id bigint"))
+    assert _by_user(top_candidates(edges, edges, 5, heavy_degree=6, first=first)) == _brute_force(rows, 5)
 
 
 def test_heavy_scoring_for_some_users_only(graph, spark):

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cofollow.jobs.recommender import committed_attempt, run
@@ -89,7 +91,7 @@ def test_recommendations_refresh_rewrites_only_changed_users(spark, follows):
     RF.refresh_recommendation_batches(spark, follows.where(F.col("ingested_at") < F.lit(T0 + DAY)), store)
     table = RF.refresh_recommendation_batches(spark, follows, store)
     assert _sorted(table) == _sorted(who_to_follow(distinct_edges(follows)))
-    versions = C.complete_versions(spark, f"{store}/recs")
+    versions = C.complete_versions(spark, store)
     assert len(versions) == 2
     touched_last = {r["user_id"] for r in spark.read.parquet(f"{versions[-1][1]}/touched").collect()}
     users = {r["follower_id"] for r in distinct_edges(follows).collect()}
@@ -172,3 +174,48 @@ def test_late_posts_of_a_committed_day_are_counted(spark):
     store = fresh_dir(spark, "late_posts")
     for part, expected in ((posts.limit(2), {"a": 2, "b": 1}), (posts, {"a": 3, "b": 1, "c": 1}), (posts, {"a": 3, "b": 1, "c": 1})):
         assert {r.word: r.n for r in RF.merge_word_count_batches(spark, part, store).collect()} == expected
+
+
+def _random_follows(seed, users, accounts, n):
+    draw = random.Random(seed)
+    return [(draw.randrange(users), 1000 + draw.randrange(accounts) if draw.random() < 0.8 else draw.randrange(users)) for _ in range(n)]
+
+
+def test_small_batches_change_scores_pair_by_pair(spark, monkeypatch):
+    schema = "follower_id long, followee_id long"
+    store = fresh_dir(spark, "test-differences")
+    rows = _random_follows(1, 60, 12, 300)
+    RF.apply_edge_batch(spark, store, spark.createDataFrame(rows, schema), 0)
+    monkeypatch.setattr(RF, "top_candidates", None)
+    for version in (1, 2, 3):
+        new = _random_follows(version + 1, 5, 14, 6)
+        rows += new
+        RF.apply_edge_batch(spark, store, spark.createDataFrame(new, schema), version)
+        edges = distinct_edges(spark.createDataFrame(rows, schema))
+        assert _sorted(RF.read_recommendations(spark, store)) == _sorted(who_to_follow(edges))
+    added = spark.read.parquet(f"{C.complete_versions(spark, store)[-1][1]}/edges")
+    assert added.count() <= 6
+
+
+def test_a_run_stopped_at_any_write_loses_nothing(spark, follows, monkeypatch):
+    write, early = DataFrameWriter.parquet, follows.where(F.col("ingested_at") < F.lit(T0 + DAY))
+    expected, stops = _sorted(who_to_follow(distinct_edges(follows))), 0
+    while True:
+        left, store = [stops], fresh_dir(spark, "test-stop")
+
+        def stop_at(writer, path, *args, **kwargs):
+            if path.startswith(store):
+                if left[0] == 0:
+                    raise InterruptedError
+                left[0] -= 1
+            return write(writer, path, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, "parquet", stop_at)
+        try:
+            RF.refresh_recommendation_batches(spark, early, store)
+            break
+        except InterruptedError:
+            monkeypatch.setattr(DataFrameWriter, "parquet", write)
+        assert _sorted(RF.refresh_recommendation_batches(spark, follows, store)) == expected
+        stops += 1
+    assert stops >= 4
