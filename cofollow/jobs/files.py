@@ -19,9 +19,9 @@ from cofollow.plans.recommend import recommend_from_neighbors, who_to_follow
 from cofollow.plans.topk import top_candidates
 from cofollow.sources import adjacency as A
 from cofollow.sources import signed_index as SI
-from cofollow.sources.lines import write_lines
+from cofollow.sources.lines import read_lines, write_lines
 from cofollow.sources.tables import read_table
-from cofollow.workdir import fresh_dir
+from cofollow.workdir import fresh_dir, settled
 
 
 def _graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,8 +169,28 @@ def recommend_from_stored_index_lines(spark: SparkSession, data_dir: str, out_di
     written ordered by user.
     """
     out = out_dir or fresh_dir(spark, "stored_index_recs")
-    scoring, followed = split_neighbors(SI.parse_signed_index(_index_lines(spark, data_dir)))
-    recs = top_candidates(scoring, followed, 10)
+    _recommend_from_lines(_index_lines(spark, data_dir), out)
+    return read_rec_lines(spark, out)
+
+
+def recommend_from_index_folder(
+    spark: SparkSession, index: str, final: str, rejected: str | None = None, k: int = 10
+) -> DataFrame:
+    """Recommend from any folder of signed index text files, as :func:`recommend_from_stored_index`.
+
+    Files in subfolders count; files and folders whose names start with ``_`` or ``.`` are skipped.
+    Invalid lines go to ``rejected`` (a fresh folder if not given), ``user<TAB>recs`` lines ordered
+    by user to ``final``. Both must not exist yet. Returns one row for each user and candidate.
+    """
+    lines = read_lines(spark, index)
+    quarantine(SI.index_line_errors(lines), rejected or fresh_dir(spark, "index_quarantine"))
+    return _recommend_from_lines(lines, final, k)
+
+
+def _recommend_from_lines(lines: DataFrame, final: str, k: int = 10) -> DataFrame:
+    """Recommend from signed index ``lines`` and write the text output to ``final``; return the ranked rows."""
+    scoring, followed = split_neighbors(SI.parse_signed_index(lines))
+    recs = settled(top_candidates(scoring, followed, k), "index_recommendations")
     # Users of a counted pair: followers of an account with at least two followers.
     shared = scoring.join(
         scoring.groupBy("followee_id").agg(F.count(F.lit(1)).alias("d")).where(F.col("d") >= 2),
@@ -180,9 +200,8 @@ def recommend_from_stored_index_lines(spark: SparkSession, data_dir: str, out_di
     users = shared.select(F.col("follower_id").alias("user_id")).unionByName(
         followed.select(F.col("follower_id").alias("user_id"))
     )
-    rows = render_recs(recommendation_lists(recs, users))
-    write_lines(rows, out, order_by=[F.col("user_id")])
-    return read_rec_lines(spark, out)
+    write_lines(render_recs(recommendation_lists(recs, users)), final, order_by=[F.col("user_id")])
+    return recs
 
 
 # DuckDB statements over the same tables, stating each job's result as SQL.

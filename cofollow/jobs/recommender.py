@@ -85,15 +85,6 @@ def recommend_step(spark: SparkSession, attempt: str, final: str, k: int = 10) -
     return _write_recommendations(scoring.unionByName(other), followed.unionByName(other), final, k)
 
 
-def recommend_from_index_folder(spark: SparkSession, index: str, final: str, k: int = 10) -> DataFrame:
-    """Like :func:`recommend_step`, from any folder of signed index text files.
-
-    Damaged lines are skipped, as are files and subfolders whose names start with ``_`` or ``.``.
-    """
-    scoring, followed = split_neighbors(SI.parse_signed_index(read_lines(spark, index)))
-    return _write_recommendations(scoring, followed, final, k)
-
-
 def _write_recommendations(scoring: DataFrame, followed: DataFrame, final: str, k: int) -> DataFrame:
     users = followed.select(F.col("follower_id").alias("user_id")).distinct()
     rows = render_recs(recommendation_lists(top_candidates(scoring, followed, k), users))

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cofollow.operators import collocations as C
 from cofollow.operators import sketches as S
 from cofollow.operators import words as W
 from cofollow.sources.lines import read_lines, write_lines
@@ -79,6 +80,11 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.approx_top_words(posts(spark, data_dir), "body", 100)
 
 
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of neighbouring post words that recur more often than chance explains."""
+    return C.word_collocations(posts(spark, data_dir), "body", "post_id")
+
+
 # DuckDB statements over the same tables, stating each job's result as SQL.
 # Tests run them as views named after the tables and compare results.
 
@@ -99,3 +105,19 @@ WORD_COUNT_BY_LANG_SQL = f"WITH {_POST_TOKENS} SELECT lang, word, count(*) AS n
 
 DOCUMENT_WORD_COUNT_SQL = r"""SELECT word, count(*) AS n FROM (
   SELECT unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS word FROM documents) GROUP BY 1"""
+
+WORD_COLLOCATIONS_SQL = r"""WITH w AS (
+  SELECT post_id, unnest(w) AS x, generate_subscripts(w, 1) AS i FROM (
+    SELECT post_id, regexp_extract_all(any_value(body), '[^ \t\n\r\f]+') AS w FROM posts GROUP BY 1)),
+pairs AS (SELECT x, lead(x) OVER (PARTITION BY post_id ORDER BY i) AS y FROM w),
+p AS MATERIALIZED (SELECT x, y, count(*)::DOUBLE AS k FROM pairs WHERE y IS NOT NULL GROUP BY ALL),
+t AS (
+  SELECT p.*, a.a, b.b, (SELECT sum(k) FROM p) AS n
+  FROM p JOIN (SELECT x, sum(k) AS a FROM p GROUP BY 1) a USING (x) JOIN (SELECT y, sum(k) AS b FROM p GROUP BY 1) b USING (y)),
+s AS (
+  SELECT *, 2 * (k * ln(k * n / (a * b))
+    + CASE WHEN a > k THEN (a - k) * ln((a - k) * n / (a * (n - b))) ELSE 0 END
+    + CASE WHEN b > k THEN (b - k) * ln((b - k) * n / ((n - a) * b)) ELSE 0 END
+    + CASE WHEN n - a - b + k > 0 THEN (n - a - b + k) * ln((n - a - b + k) * n / ((n - a) * (n - b))) ELSE 0 END) AS score
+  FROM t)
+SELECT x AS first_word, y AS second_word, k::BIGINT AS n_pair, score FROM s WHERE k >= 2 AND k > a * b / n AND score > 10.83"""

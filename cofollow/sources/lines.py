@@ -15,7 +15,7 @@ UNCOMMITTED_PATH = r"(^|/)[_.]"
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Scan a text file or folder, one row per line: ``(file_name, value)``.
 
-    Spark's text source splits on LF, CR and CRLF and skips ``_*`` and ``.*``
+    Files in subfolders are read too. Spark's text source splits on LF, CR and CRLF and skips ``_*`` and ``.*``
     files. Line numbers are not known to a split reader, so none are given.
     ``file_name`` is relative to ``path``, or the bare name if ``path`` is a file.
     """
@@ -24,7 +24,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     name = F.input_file_name()
     below = F.regexp_replace(name, rf"^.*?\Q{root}\E/+", "")
     relative = F.when(name.endswith(root), F.substring_index(name, "/", -1)).otherwise(below)
-    return spark.read.text(path).select(relative.alias("file_name"), "value")
+    lines = spark.read.option("recursiveFileLookup", True).text(path).select(relative.alias("file_name"), "value")
+    return committed(lines)
 
 
 def committed(lines: DataFrame, file_col: str = "file_name") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cofollow.jobs.recommender import recommend_from_index_folder
+from cofollow.jobs.files import recommend_from_index_folder
 from cofollow.jobs.text import count_text_files
 from tests.conftest import rows_of
 
@@ -34,8 +34,13 @@ def test_counts_words_of_one_file(spark, folder):
 
 def test_recommends_from_an_index_folder(spark, tmp_path, folder):
     # 1 follows 3; 2 follows 3 and 4: they share account 3, and neither follows the other.
+    (folder / "deep" / "er").mkdir(parents=True)
+    (folder / "_attempt").mkdir()
     (folder / "part-0").write_text("1\t-3\n2\t-3 -4\nbroken line\n")
-    (folder / "part-1").write_text("3\t1 2\n4\t2\n")
-    (folder / "_attempt").write_text("3\t9\n")
-    got = rows_of(recommend_from_index_folder(spark, str(folder), str(tmp_path / "recs")))
-    assert [(user, recs.strip()) for user, recs in got] == [(1, "2(1)"), (2, "1(1)")]
+    (folder / "deep" / "er" / "part-1").write_text("3\t1 2\r4\t2\r\n")
+    (folder / "_attempt" / "part-2").write_text("3\t9\nbroken, too\n")
+    final, rejected = str(tmp_path / "recs"), str(tmp_path / "rejected")
+    got = rows_of(recommend_from_index_folder(spark, str(folder), final, rejected))
+    assert got == [(1, 2, 1, 1), (2, 1, 1, 1)]
+    assert [r.value for r in spark.read.text(final).collect()] == ["1\t2(1) ", "2\t1(1) "]
+    assert [r.value for r in spark.read.parquet(rejected).collect()] == ["broken line"]
