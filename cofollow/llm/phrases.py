@@ -28,10 +28,12 @@ SHORTEST, LONGEST = 2, 3
 LEAST = 10
 #: Bits of the bitmap of likely phrases: 16 MB, however large the corpus is.
 BITS = 1 << 27
+_KEYS = np.uint64((1 << 40) - 1)
 _BUCKET = 1 << 15
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ROW = 64
-_RELATION = "lang string, n_words long, place array<int>, phrase array<string>"
+#: Phrases end in a line feed each; gaps are the differences of their places, four bytes each.
+_RELATION = "lang string, n_words long, gaps binary, phrases string"
 
 _KIND = np.zeros(256, np.int8)
 _KIND[[9, 32]] = 1
@@ -46,28 +48,40 @@ def _occurrences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     Places count words and separators, so that the words of a piece, and only they, have
     places without a gap between them. A row takes in further pieces up to about ``_ROW`` words.
     """
-    data = np.frombuffer(b"\n".join(texts), np.uint8)
+    data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
     kind = _KIND[data]
-    inside = np.zeros(len(data) + 2, np.int8)
-    inside[1:-1] = kind == 0
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[1:] = kind == 0
     change = np.diff(inside)
     starts, ends = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
     place = np.arange(len(starts)) + np.searchsorted(np.flatnonzero(kind == 2), starts)
-    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
-    letters = _LOWER[data[kind == 0]]
-    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters))
+    letters, taken = _LOWER[data], kind == 0
+    letters[ends], taken[ends] = 10, True
+    words = _strings(np.cumsum(ends - starts + 1), letters[taken])
     piece = np.flatnonzero(np.diff(place, prepend=-2) > 1)
     text = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts[piece], side="right")
     new = (np.diff(text, prepend=-1) > 0) | (np.diff(piece // _ROW, prepend=-1) > 0)
     return np.append(piece[new], len(starts)), text[new], place, words
 
 
-def _relation(lang: pa.Array, n_words: pa.Array, begins: np.ndarray, place: np.ndarray, phrase: pa.Array) -> pa.RecordBatch:
-    begins = pa.array(begins, pa.int32())
-    places = pa.ListArray.from_arrays(begins, pa.array(place, pa.int32()))
-    return pa.RecordBatch.from_arrays(
-        [lang, n_words, places, pa.ListArray.from_arrays(begins, phrase)], ["lang", "n_words", "place", "phrase"]
-    )
+def _strings(ends: np.ndarray, data: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
+    offsets = np.append(0, ends).astype(np.int32)
+    return pa.Array.from_buffers(kind, len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))])
+
+
+def _content(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Where each of ``strings`` begins and ends in their bytes, and those bytes."""
+    if not len(strings):
+        return np.zeros(1, np.int64), np.zeros(0, np.uint8)
+    _, offsets, data = strings.buffers()
+    at = np.frombuffer(offsets, np.int32)[strings.offset : strings.offset + len(strings) + 1].astype(np.int64)
+    return at - at[0], np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]]
+
+
+def _relation(lang: pa.Array, n_words: pa.Array, begins: np.ndarray, place: np.ndarray, phrases: pa.Array) -> pa.RecordBatch:
+    gaps = _strings(4 * begins[1:], np.diff(place, prepend=0).astype("<i4").view(np.uint8), pa.binary())
+    at, data = _content(phrases)
+    return pa.RecordBatch.from_arrays([lang, n_words, gaps, _strings(at[begins[1:]], data)], ["lang", "n_words", "gaps", "phrases"])
 
 
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,60 +89,80 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = batch.column("text").cast(pa.binary()).to_pylist()
         for part in slices(texts):
             begins, text, place, words = _occurrences(texts[part])
-            yield _relation(batch.column("lang").take(pa.array(text + part.start)), pa.array(np.diff(begins), pa.int64()), begins, place, words)
+            lang = batch.column("lang").take(pa.array(text + part.start))
+            yield _relation(lang, pa.array(np.diff(begins), pa.int64()), begins, place, words)
+
 
+class _Part:
+    """Some rows of a relation: the row, gap and phrase of every occurrence."""
 
-class _Joined:
+    def __init__(self, batch: pa.RecordBatch):
+        self.n_words = batch.column("n_words")
+        self.lang = batch.column("lang").dictionary_encode()
+        bounds, data = _content(batch.column("phrases"))
+        ends = np.flatnonzero(data == 10) + 1
+        phrases = _strings(ends, data).dictionary_encode()
+        self.known, self.code = phrases.dictionary, phrases.indices.to_numpy().astype(np.int64)
+        self.row = np.repeat(np.arange(len(batch)), np.diff(np.searchsorted(ends, bounds, side="right")))
+        self.gap = _content(batch.column("gaps"))[1].view("<i4")
+
+    def languages(self, row: np.ndarray) -> np.ndarray:
+        return self.lang.indices.to_numpy().astype(np.int64)[row]
+
+
+class _Joined(_Part):
     """Part of a relation merge-joined with itself on adjacent places: phrases one word longer."""
 
     def __init__(self, batch: pa.RecordBatch):
-        self.lang, self.n_words = batch.column("lang"), batch.column("n_words")
-        phrase = batch.column("phrase").flatten().dictionary_encode()
-        self.place = batch.column("place").flatten().to_numpy()
-        self.known = phrase.dictionary
-        codes = phrase.indices.to_numpy().astype(np.int64)
-        sizes = pc.list_value_length(batch.column("phrase")).to_numpy()
-        row = np.repeat(np.arange(len(sizes)), sizes)
-        at = np.flatnonzero((self.place[1:] == self.place[:-1] + 1) & (row[1:] == row[:-1]))
-        self.row, self.place = row[at], self.place[at]
-        pairs = codes[at] * len(self.known) + codes[at + 1]
-        lang = self.lang.dictionary_encode()
+        super().__init__(batch)
+        at = np.flatnonzero((self.gap[1:] == 1) & (self.row[1:] == self.row[:-1]))
+        self.place = np.cumsum(self.gap, dtype=np.int64)[at]
+        self.row = self.row[at]
+        size = max(1, len(self.known))
         # Occurrences in one language that are of one phrase have one number.
-        pairs += lang.indices.to_numpy().astype(np.int64)[self.row] * len(self.known) ** 2
-        self.groups, self.group, self.counts = np.unique(pairs, return_inverse=True, return_counts=True)
-        of_lang, both = np.divmod(self.groups, max(1, len(self.known)) ** 2)
-        self.left, self.right = np.divmod(both, max(1, len(self.known)))
-        hashes, langs = _hashes(self.known), _hashes(lang.dictionary)
-        self.keys = mix(mix(hashes[self.left] * _STEP + hashes[self.right]) + langs[of_lang]) if len(at) else self.groups.view(np.uint64)
+        pairs = (self.languages(self.row) * size + self.code[at]) * size + self.code[at + 1]
+        groups, self.group, self.counts = np.unique(pairs, return_inverse=True, return_counts=True)
+        rest, self.right = np.divmod(groups, size)
+        lang, self.left = np.divmod(rest, size)
+        hashes, langs = _hashes(self.known), _hashes(self.lang.dictionary)
+        self.keys = (mix(mix(hashes[self.left] * _STEP + hashes[self.right]) + langs[lang]) & _KEYS).astype(np.int64)
 
     def texts(self, chosen: np.ndarray) -> pa.Array:
         """The phrases of the ``chosen`` groups."""
         last = pc.replace_substring_regex(self.known.take(pa.array(self.right[chosen])), pattern="^.* ", replacement="")
-        return pc.binary_join_element_wise(self.known.take(pa.array(self.left[chosen])), last, " ")
+        return pc.binary_join_element_wise(pc.utf8_rtrim(self.known.take(pa.array(self.left[chosen])), "\n"), last, " ")
 
 
 def _hashes(texts: pa.Array) -> np.ndarray:
-    values = texts.cast(pa.binary()).to_pylist()
-    ends = np.cumsum([len(value) for value in values], dtype=np.int64)
-    return RangeHash(np.frombuffer(b"".join(values), np.uint8)).of(np.concatenate([[0], ends[:-1]]).astype(np.int64), ends) if values else np.zeros(0, np.uint64)
+    bounds, data = _content(texts)
+    return RangeHash(data).of(bounds[:-1], bounds[1:])
 
 
-def _parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 20) -> Iterator[_Joined]:
-    """The joined phrases of some rows at a time, about ``size`` occurrences."""
+def _parts(batches: Iterator[pa.RecordBatch], size: int = 1 << 23) -> Iterator[pa.RecordBatch]:
+    """Some rows at a time, with phrases of about ``size`` bytes."""
     for batch in batches:
-        ends = np.cumsum(pc.list_value_length(batch.column("phrase")).to_numpy())
+        ends = _content(batch.column("phrases"))[0][1:]
         start = 0
         while start < len(ends):
             before = ends[start - 1] if start else 0
             stop = max(start + 1, int(np.searchsorted(ends, before + size)))
-            yield _Joined(batch.slice(start, stop - start))
+            yield batch.slice(start, stop - start)
             start = stop
 
 
 def _key_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in _parts(batches):
-        columns = [pa.array(part.keys.view(np.int64)), pa.array(part.counts, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["key", "n"])
+    for part in map(_Joined, _parts(batches)):
+        yield pa.RecordBatch.from_arrays([pa.array(part.keys), pa.array(part.counts, pa.int64())], ["key", "n"])
+
+
+def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in map(_Part, _parts(batches)):
+        size = max(1, len(part.known))
+        groups, counts = np.unique(part.languages(part.row) * size + part.code, return_counts=True)
+        lang, phrase = np.divmod(groups, size)
+        phrases = pc.utf8_rtrim(part.known.take(pa.array(phrase)), "\n")
+        columns = [part.lang.dictionary.take(pa.array(lang)), phrases, pa.array(counts, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
 
 def _likely(keys: DataFrame, least: int) -> np.ndarray:
@@ -147,21 +181,21 @@ def longer(relation: DataFrame, least: int) -> DataFrame:
     bitmap = relation.sparkSession.sparkContext.broadcast(_likely(relation.mapInArrow(_key_counts, "key long, n long"), least))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _parts(batches):
-            slot = (part.keys % np.uint64(BITS)).astype(np.int64)
+        for part in map(_Joined, _parts(batches)):
+            slot = part.keys % BITS
             likely = (bitmap.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
             stays = likely[part.group]
-            texts = part.texts(np.flatnonzero(likely))
-            phrase = texts.take(pa.array((np.cumsum(likely) - 1)[part.group[stays]]))
+            phrases = part.texts(np.flatnonzero(likely)).take(pa.array((np.cumsum(likely) - 1)[part.group[stays]]))
             begins = np.searchsorted(part.row[stays], np.arange(len(part.lang) + 1))
-            yield _relation(part.lang, part.n_words, begins, part.place[stays], phrase)
+            lang = part.lang.dictionary.take(part.lang.indices)
+            yield _relation(lang, part.n_words, begins, part.place[stays], phrases)
 
-    return relation.mapInArrow(join, _RELATION).where(F.size("phrase") > 0)
+    return relation.mapInArrow(join, _RELATION).where("phrases <> ''")
 
 
 def _frequent(relation: DataFrame, least: int) -> DataFrame:
-    phrases = relation.select("lang", F.explode("phrase").alias("phrase"))
-    return phrases.groupBy("lang", "phrase").agg(F.count("*").alias("n")).where(F.col("n") >= least)
+    counts = relation.mapInArrow(_phrase_counts, "lang string, phrase string, n long")
+    return counts.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
 def _spans(size: int) -> Column:
