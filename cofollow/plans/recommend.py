@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cofollow.operators.edges import reverse_edges, split_neighbors, tag_neighbors
+from cofollow.operators.edges import followee_counts, reverse_edges, split_neighbors, tag_neighbors
 from cofollow.operators.pairs import (
     HUB_BLOCK,
     cofollower_pairs,
@@ -24,6 +24,7 @@ from cofollow.operators.pairs import (
 )
 from cofollow.operators.ranking import cap_neighbors, rank_candidates_spread, rank_top_k
 from cofollow.plans.topk import HEAVY_DEGREE, plain_top_candidates, top_candidates
+from cofollow.workdir import settled
 
 REC_COLUMNS = ["user_id", "candidate_id", "n_common", "rec_rank"]
 
@@ -128,6 +129,40 @@ def approx_who_to_follow(
     return rank_top_k(exclude_followed(scores, edges), k).select(*REC_COLUMNS)
 
 
+def recommend_by_random_walk(
+    edges: DataFrame, k: int = 10, restart: float = 0.15, least: float = 0.0015, steps: int = 18
+) -> DataFrame:
+    """Each user's ``k`` most visited unfollowed accounts on walks along follows that start at the user.
+
+    Every step returns to the start with probability ``restart``, and always from an account that
+    follows nobody. Returns ``(user_id, candidate_id, visit_share, rec_rank)``.
+
+    No walk is drawn: the visits from a user are one to itself plus, of each step on, the average of the
+    visits from the accounts it follows. Each round takes in one more step for all users at once.
+    Visits below ``least`` are dropped, which bounds a user's rows by their inverse, and lowers a share by no
+    more than ``least``. Steps beyond ``steps`` are left out of all shares alike.
+    """
+    links = edges.join(followee_counts(edges).withColumnRenamed("user_id", "follower_id"), "follower_id")
+    links = settled(links.select("follower_id", "followee_id", ((1 - restart) / F.col("n_followees")).alias("share")), "links")
+    everyone = edges.select(F.explode(F.array("follower_id", "followee_id")).alias("user_id")).distinct()
+    # The row without a candidate counts all visits.
+    start = everyone.select("user_id", F.explode(F.array("user_id", F.lit(None))).alias("candidate_id"), F.lit(1.0).alias("visits"))
+    start = settled(start, "walk_starts")
+    visits = start
+    for step in range(1, steps + 1):
+        onward = links.join(visits.withColumnRenamed("user_id", "followee_id"), "followee_id")
+        onward = onward.select(F.col("follower_id").alias("user_id"), "candidate_id", (F.col("share") * F.col("visits")).alias("visits"))
+        visits = start.unionByName(onward).groupBy("user_id", "candidate_id").agg(F.sum("visits").alias("visits"))
+        visits = visits.where(F.col("visits") >= least)
+        if step % 3 == 0 or step == steps:
+            visits = settled(visits, "walk_visits")
+    totals = visits.where("candidate_id is null").select("user_id", F.col("visits").alias("total"))
+    shares = visits.where("candidate_id <> user_id").join(totals, "user_id")
+    # Sums of doubles depend on their order; rounded, a rerun gives the same rows.
+    shares = shares.select("user_id", "candidate_id", F.round(F.col("visits") / F.col("total"), 9).alias("visit_share"))
+    return rank_top_k(exclude_followed(shares, edges), k, "visit_share")
+
+
 def recommendation_reasons(recs: DataFrame, edges: DataFrame) -> DataFrame:
     """Each recommendation row with ``shared``: the accounts both follow, ascending.
 
