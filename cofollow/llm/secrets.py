@@ -86,10 +86,9 @@ def base64_edits(text: str, wrapped: bool = False) -> Iterator[tuple[int, int, I
         head = decoded(text[start : start + 16])
         if not is_packed(head) and utf8_length(head) < len(head):
             continue
-        lines = base64_lines(text, start, wrapped)
+        lines, data = base64_run(text, start, wrapped)
         if wrapped and len(lines) < 2:
             continue
-        data = decoded("".join(text[a:b] for a, b in lines))
         end = BASE64_END.match(text, lines[-1][1]).end()
         if depth := compression(data):
             yield start, end, text_parts(inflated(data, depth))
@@ -109,6 +108,36 @@ def wrapped_edits(text: str) -> Iterator[tuple[int, int, Iterable[str]]]:
     return base64_edits(text, wrapped=True) if "\n" in text else iter(())
 
 
+def base64_run(text: str, start: int, wrapped: bool) -> tuple[list[tuple[int, int]], bytes]:
+    """The lines of the base64 run at ``start`` and what they hold.
+
+    The run is read in growing parts, and no further than its content makes sense. So many
+    places that only look like the start of compressed data do not cost the whole run each.
+    """
+    size = 1 << 10
+    while True:
+        part = text[start : start + size]
+        lines = base64_lines(part, 0, wrapped)
+        data = decoded("".join(part[a:b] for a, b in lines))
+        whole = start + size >= len(text) or part[lines[-1][1] :].strip(" \t\r\n")
+        senseless = breaks_off(data) if is_packed(data) else utf8_length(data) < len(data)
+        if whole or senseless and len(lines) > wrapped:
+            return [(start + a, start + b) for a, b in lines], data
+        size *= 8
+
+
+def breaks_off(data: bytes) -> bool:
+    """Whether the first gzip or zlib stream in ``data`` is damaged, rather than cut."""
+    stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    try:
+        while data and not stream.eof:
+            stream.decompress(data, PART)
+            data = stream.unconsumed_tail
+    except zlib.error:
+        return True
+    return False
+
+
 def base64_lines(text: str, start: int, wrapped: bool) -> list[tuple[int, int]]:
     """Where the lines of the base64 run at ``start`` stand."""
     lines = [BASE64_LINE.match(text, start).span(1)]
