@@ -1,10 +1,10 @@
 """Set phrases: neighbouring words that stand together more often than apart.
 
 Phrases are mined level by level over stored relations of occurrences, sorted by place, with
-some whole pieces of a document to a row. A relation of one length is merge-joined with itself on adjacent places of a
-piece, which gives all phrases one word longer. Their groups are counted, and only occurrences
-of groups that can be frequent are stored for the next length: a phrase is never more frequent
-than its parts.
+some whole pieces of a document to a row. A relation of one length is merge-joined with itself
+on adjacent places of a piece, which gives all phrases one word longer. Their groups are
+counted, and only occurrences of groups that can be frequent are stored for the next length: a
+phrase is never more frequent than its parts.
 
 That semi-join goes through a bitmap of fixed size. It lets all frequent phrases pass, and a few
 others, which the exact counts over the stored relation then leave out.
