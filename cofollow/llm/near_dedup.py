@@ -13,8 +13,9 @@ No list is expanded into all its pairs:
   least one of. A passage that many documents quote is no rare value.
 * Each class is first compared with one central member of its lists. What that links
   needs no further comparison to find its component.
-* What is left over is compared with everything on its lists that could still reach
-  the threshold, given how many of its shingles no other left-over document has.
+* What is left over, and could still reach the threshold given how many of its shingles
+  no other left-over document has, is compared with everything on its lists. Tasks do
+  so for tiles of documents at once and return links that join them, not pairs.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cofollow.llm.components import connected_components
+from cofollow.llm.embedding_dedup import smallest_reachable
 from cofollow.llm.shingles import linked, shingle_set
 from cofollow.llm.storage import stored
 
@@ -36,6 +38,10 @@ SKETCH = 64
 #: Least share of a union's sample that linked sets have in common: 0.75 less five standard
 #: deviations of a sample of 64. A link is missed once in some three million cases.
 SAMPLE_SHARE = 0.48
+#: Documents and shingles that a tile of a list holds on average; a longer document is a tile's own.
+TILE = 512
+TILE_SHINGLES = 1 << 18
+COLUMNS = 4096
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -71,12 +77,10 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc_id, text in zip(batch.column("node").to_pylist(), batch.column("text")):
-            hashes = shingle_set(text.as_py()).view(np.int64)
-            ids = np.full(len(hashes), doc_id, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(hashes)], ["node", "value"])
+        sets = [shingle_set(text.as_py()).view(np.int64) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
 
 
 def confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -116,35 +120,80 @@ def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
     return pairs.where(F.size(both) >= SAMPLE_SHARE * F.size(union)).select("a", "b")
 
 
-def _left_over_pairs(lists: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs of different components that share a listed value and may still be similar."""
+def shared_counts(sets: list[np.ndarray], one: np.ndarray, two: np.ndarray) -> np.ndarray:
+    """How many shingles each set of ``one`` shares with each of ``two``, both being places in ``sets``.
+
+    A set compared with itself only counts shingles that others have too. Sets are multiplied as zeros and ones, some thousand shingles at a time.
+    """
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    met = times > 1
+    owner, column = owner[met[column]], (np.cumsum(met) - 1)[column[met[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(one), len(two)))
+    for first in range(0, int(met.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, (first, first + COLUMNS)))
+        matrix = np.zeros((len(sets), COLUMNS), np.float32)
+        matrix[owner[part], column[part] - first] = 1
+        total += matrix[one] @ matrix[two].T
+    return total
+
+
+def _compare(table: pa.Table) -> pa.Table:
+    """Documents of two tiles with links to other components, and the first document these lead to."""
+    table = table.combine_chunks().sort_by("node")
+    node, tile, component = (table.column(c).to_numpy() for c in ("node", "tile", "component"))
+    sets = [x.values.to_numpy() for x in table.column("shingles")]
+    one, two = (np.flatnonzero(tile == table.column(side)[0].as_py()) for side in ("first", "second"))
+    if not len(one) or not len(two):
+        return pa.table({"a": node[:0], "b": node[:0]})
+    both = shared_counts(sets, one, two)
+    size = np.array([len(s) for s in sets])
+    similar = (both > 0) & (100 * both >= PERCENT * (size[one][:, None] + size[two] - both))
+    i, j = np.nonzero(similar & (component[one][:, None] != component[two]))
+    root = smallest_reachable(len(node), one[i], two[j])
+    found = np.flatnonzero(root != np.arange(len(node)))
+    return pa.table({"a": node[found], "b": node[root[found]]})
+
+
+def _mixed(lists: DataFrame) -> DataFrame:
+    """The rows of ``lists`` on values that documents of different components have."""
+    ends = lists.groupBy("value").agg(F.min("component").alias("least"), F.max("component").alias("most"))
+    return lists.join(ends.where("least <> most").select("value"), "value")
+
+
+def _left_over_links(lists: DataFrame, links: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links between components, found by comparing all that share a listed value, tile by tile.
+
+    A list is dealt into tiles of bounded size, and a task takes two of them. It returns a row
+    for each document with a link, never the pairs. Lists with the same documents are one.
+    """
     labels = connected_components(links)
     placed = lists.join(labels, "node", "left").select(
         "node", "value", "n_shingles", F.coalesce("component", "node").alias("component")
     )
-    mixed = placed.groupBy("value").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    open_lists = stored(placed.join(mixed.where("first <> last").select("value"), "value"), "open_lists")
+    open_lists = stored(_mixed(placed), "open_lists")
     nodes = open_lists.select("node").distinct()
-    rows = texts.join(nodes, "node", "left_semi").select("node", "text").mapInArrow(_shingle_rows, "node long, value long")
-    alone = rows.groupBy("value").agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
+    sets = texts.join(nodes, "node", "left_semi").select("node", "text")
+    sets = stored(sets.mapInArrow(_shingle_sets, "node long, shingles array<long>"), "open_sets")
+    alone = sets.select("node", F.explode("shingles").alias("value")).groupBy("value")
+    alone = alone.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1")
     alone = alone.groupBy("node").agg(F.count("*").alias("alone"))
     # Shingles that no other open document has are outside any overlap and inside every union.
     able = open_lists.join(alone, "node", "left").withColumn("alone", F.coalesce("alone", F.lit(0)))
     able = able.where(100 * (F.col("n_shingles") - F.col("alone")) >= PERCENT * F.col("n_shingles"))
-    able = stored(able.select("value", "node", "component", "alone", "n_shingles"), "left_over")
-    able = able.join(able.groupBy("node").agg(F.collect_list("value").alias("listed")), "node")
-    a, b = able.alias("a"), able.alias("b")
-    size = lambda side: F.col(f"{side}.n_shingles")
-    most = F.least(*(size(side) - F.col(f"{side}.alone") for side in "ab"))
-    pairs = a.join(
-        b,
-        (F.col("a.value") == F.col("b.value"))
-        & (F.col("a.component") < F.col("b.component"))
-        & (100 * most >= PERCENT * (size("a") + size("b") - most))
-        # Two nodes may share many lists and are paired on one.
-        & (F.col("a.value") == F.array_min(F.array_intersect("a.listed", "b.listed"))),
-    )
-    return pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    able = stored(_mixed(able.select("value", "node", "component", "n_shingles")), "left_over")
+
+    tiles = F.ceil(F.greatest(F.count("*") / TILE, F.sum("n_shingles") / TILE_SHINGLES)).cast("int").alias("tiles")
+    members = [F.bit_xor(F.xxhash64("node", F.lit(i))).alias(f"members_{i}") for i in range(2)]
+    different = able.groupBy("value").agg(tiles, *members).groupBy("members_0", "members_1", "tiles")
+    dealt = able.join(different.agg(F.min("value").alias("value")).select("value", "tiles"), "value")
+    dealt = dealt.withColumn("tile", F.pmod(F.xxhash64("node"), "tiles").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+    first, second = F.least("tile", "other").alias("first"), F.greatest("tile", "other").alias("second")
+    dealt = dealt.select("value", first, second, "tile", "node", "component").join(sets, "node")
+    return dealt.groupBy("value", "first", "second").applyInArrow(_compare, "a long, b long")
 
 
 def near_groups(docs: DataFrame) -> DataFrame:
@@ -174,8 +223,7 @@ def near_groups(docs: DataFrame) -> DataFrame:
     candidates = stored(candidates.select(F.col("doc_id").alias("node"), "text"), "candidates")
     near = _likely(nearest.select(F.col("node").alias("a"), F.col("centre").alias("b")), firsts)
     links = stored(confirmed(near, candidates), "near_links")
-    left_over = _likely(_left_over_pairs(lists, links, candidates), firsts)
-    more = stored(confirmed(left_over, candidates), "near_links")
+    more = stored(_left_over_links(lists, links, candidates), "near_links")
     components = connected_components(links.unionAll(more))
 
     grouped = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("component_id"))
