@@ -31,6 +31,8 @@ EPOCHS = 2
 POPULATION = 4
 CHILDREN = 8
 REMEMBERED = 500_000
+#: Characters encoded at a time; more only takes more memory.
+BLOCK = 1 << 20
 
 
 class WordTokens:
@@ -107,7 +109,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY)
         coder = _coders.get(hash(text)) or _coders.setdefault(hash(text), WordTokens(text))
         for batch in batches:
             ids = iter(batch.column("doc_id").to_pylist())
-            for block in blocks(x.as_py() or "" for x in batch.column("text")):
+            for block in blocks((x.as_py() or "" for x in batch.column("text")), BLOCK):
                 rows = []
                 for tokens in coder.encode(block):
                     tokens, doc_id = tokens + end, next(ids)
