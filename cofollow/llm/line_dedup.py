@@ -23,12 +23,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cofollow.llm.bitmaps import frequent_keys, marked
 from cofollow.llm.rolling import mix
 from cofollow.llm.shingles import by_line, line_sets, line_shingles, slices
 from cofollow.llm.storage import stored
 
 PERCENT = 75
 COUNTERS = 1 << 18
+#: Counters that travel in one row.
+BLOCK = 1 << 12
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -38,17 +41,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(texts):
             tokens = line_shingles(texts[part])[1]
             counts += np.bincount((tokens % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+    yield _blocks(counts)
+
+
+def _blocks(counts: np.ndarray) -> pa.RecordBatch:
+    rows = pa.ListArray.from_arrays(pa.array(np.arange(0, COUNTERS + 1, BLOCK), pa.int32()), pa.array(counts))
+    return pa.RecordBatch.from_arrays([pa.array(np.arange(COUNTERS // BLOCK)), rows], ["block", "counts"])
+
+
+def _sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
+            sums[block] = sums.get(block, 0) + counts.values.to_numpy()
+    for block, total in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([total], pa.list_(pa.int64()))], ["block", "counts"])
 
 
 def token_classes(docs: DataFrame) -> np.ndarray:
     """How frequent the tokens of each counter are in ``docs``: 0 to 255, eight classes to a doubling."""
-    sums = docs.select("text").mapInArrow(_count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n"))
-    counts = np.zeros(COUNTERS, np.int64)
-    for counter, n in sums.collect():
-        counts[counter] = n
-    return np.minimum(8 * np.log2(counts + 1), 255).astype(np.uint8)
+    schema = "block long, counts array<long>"
+    sums = docs.select("text").mapInArrow(_count, schema).repartition("block").mapInArrow(_sum, schema)
+    counts = np.zeros((COUNTERS // BLOCK, BLOCK), np.int64)
+    for block, total in sums.collect():
+        counts[block] = total
+    return np.minimum(8 * np.log2(counts.ravel() + 1), 255).astype(np.uint8)
 
 
 def prefix_size(size: np.ndarray) -> np.ndarray:
@@ -132,9 +149,24 @@ def surviving_lines(docs: DataFrame) -> DataFrame:
     classes = lines.groupBy("sum", "other_sum").agg(F.min(F.struct("doc_id", "line", "size", "tokens")).alias("first"))
     classes = stored(classes.select(F.struct("first.doc_id", "first.line").alias("place"), "first.size", "first.tokens"), "lines")
     # A set of one token is similar to no other set.
-    listed = classes.where("size > 1").select("place", "size", F.posexplode("tokens").alias("position", "token"))
-    # Stored, the tokens have a known size, by which Spark chooses how to join them.
-    shared = stored(listed.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token"), "shared_tokens")
+    several = classes.where("size > 1")
+    met = frequent_keys(several.select(F.explode("tokens").alias("key"), F.lit(1).alias("n")), 2)
+    met = docs.sparkSession.sparkContext.broadcast(met)
+
+    def list_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            tokens = batch.column("tokens")
+            lengths = tokens.value_lengths().to_numpy()
+            row, keys = np.repeat(np.arange(len(lengths)), lengths), tokens.flatten().to_numpy()
+            position = np.arange(len(keys)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+            stays = np.flatnonzero(marked(met.value, keys))
+            lines = batch.select(["place", "size"]).take(pa.array(row[stays]))
+            columns = [*lines.columns, pa.array(position[stays]), pa.array(keys[stays])]
+            yield pa.RecordBatch.from_arrays(columns, ["place", "size", "position", "token"])
+
+    listed = several.mapInArrow(list_tokens, "place struct<doc_id:long,line:long>, size long, position long, token long")
+    listed = stored(listed, "likely_tokens")
+    shared = listed.groupBy("token").agg(F.count("*").alias("n")).where("n > 1").select("token")
     lists = stored(listed.join(shared, "token"), "line_lists")
 
     wanted = lists.select("place.doc_id", "place.line").distinct().groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
@@ -145,9 +177,9 @@ def surviving_lines(docs: DataFrame) -> DataFrame:
     offers = lists.join(firsts, "token").where("early < place").groupBy(F.col("place").alias("late")).agg(F.min("early").alias("early"))
     found = stored(_confirmed(offers, texts), "similar_lines")
     open_lists = lists.join(found.withColumnRenamed("late", "place"), "place", "left_anti").alias("a")
-    met = open_lists.join(lists.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place")) & _may_match())
-    pairs = met.select(F.col("a.place").alias("late"), F.col("b.place").alias("early")).distinct()
-    found = found.unionAll(_confirmed(pairs, texts))
+    pairs = open_lists.join(lists.alias("b"), (F.col("a.token") == F.col("b.token")) & (F.col("b.place") < F.col("a.place")) & _may_match())
+    pairs = pairs.select(F.col("a.place").alias("late"), F.col("b.place").alias("early")).distinct()
+    found = found.unionAll(stored(_confirmed(pairs, texts), "similar_lines"))
     return classes.join(found.withColumnRenamed("late", "place"), "place", "left_anti").select("place.*")
 
 

@@ -20,16 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cofollow.llm.bitmaps import frequent_keys, marked
 from cofollow.llm.rolling import RangeHash, mix
 from cofollow.llm.shingles import slices
 from cofollow.llm.storage import stored
 
 SHORTEST, LONGEST = 2, 3
 LEAST = 10
-#: Bits of the bitmap of likely phrases: 16 MB, however large the corpus is.
-BITS = 1 << 27
 _KEYS = np.uint64((1 << 40) - 1)
-_BUCKET = 1 << 15
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _ROW = 64
 #: Phrases end in a line feed each; gaps are the differences of their places, four bytes each.
@@ -165,25 +163,13 @@ def _phrase_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "n"])
 
 
-def _likely(keys: DataFrame, least: int) -> np.ndarray:
-    """A bitmap of the keys that occur ``least`` times."""
-    frequent = keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    slot = F.pmod("key", F.lit(BITS))
-    parts = frequent.groupBy(F.floor(slot / _BUCKET).alias("bucket")).agg(F.bitmap_construct_agg(slot % _BUCKET).alias("bits"))
-    bitmap = np.zeros((BITS // _BUCKET, _BUCKET // 8), np.uint8)
-    for bucket, bits in parts.collect():
-        bitmap[bucket] = np.frombuffer(bits, np.uint8)
-    return bitmap.ravel()
-
-
 def longer(relation: DataFrame, least: int) -> DataFrame:
     """The occurrences of phrases one word longer than those of ``relation`` that can be frequent."""
-    bitmap = relation.sparkSession.sparkContext.broadcast(_likely(relation.mapInArrow(_key_counts, "key long, n long"), least))
+    bitmap = relation.sparkSession.sparkContext.broadcast(frequent_keys(relation.mapInArrow(_key_counts, "key long, n long"), least))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in map(_Joined, _parts(batches)):
-            slot = part.keys % BITS
-            likely = (bitmap.value[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool)
+            likely = marked(bitmap.value, part.keys)
             stays = likely[part.group]
             phrases = part.texts(np.flatnonzero(likely)).take(pa.array((np.cumsum(likely) - 1)[part.group[stays]]))
             begins = np.searchsorted(part.row[stays], np.arange(len(part.lang) + 1))
