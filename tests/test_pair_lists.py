@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
+from cofollow.operators import pairs
 from cofollow.operators.pairs import cofollower_pairs, common_counts, count_meetings, exclude_followed, shared_followees
 from cofollow.plans.recommend import ranked_candidates
 from cofollow.operators.ranking import rank_candidates
@@ -30,3 +32,15 @@ def test_users_with_many_pairs_are_ranked_over_several_tasks(edges):
     ranked = rank_candidates(exclude_followed(common_counts(cofollower_pairs(edges)), edges))
     columns = [*COLUMNS, "rec_rank"]
     assert rows_of(ranked_candidates(edges, task_pairs=150).select(columns)) == rows_of(ranked.select(columns))
+
+
+def test_counting_keeps_users_whole_across_batches(monkeypatch):
+    monkeypatch.setattr(pairs, "CHUNK", 5)
+    lists = [(1, None, [2, 3, 4], 1), (1, None, [3, 4, 1], 1), (1, None, [4], None), (2, 0, [9, 8], 1), (2, 0, [8], 1), (2, 1, [7], 1), (3, None, [5, 6], 1)]
+    schema = pa.schema({"user_id": pa.int64(), "part": pa.int32(), "candidates": pa.list_(pa.int64()), "n": pa.int32(), "extra": pa.int32()})
+    expected = [(1, 3, 2, None, 1), (1, 2, 1, None, 2), (2, 8, 2, 0, 1), (2, 9, 1, 0, 2), (2, 7, 1, 1, 1), (3, 5, 1, None, 1), (3, 6, 1, None, 2)]
+    for size in (1, 2, 3, 7):
+        batches = [pa.RecordBatch.from_pylist([dict(zip(schema.names, (*r, 0))) for r in lists[i : i + size]], schema) for i in range(0, 7, size)]
+        for k in (None, 1):
+            found = [tuple(r.values()) for b in pairs._counting(k, pa.int64())(iter(batches)) for r in b.to_pylist()]
+            assert found == [r for r in expected if k is None or r[-1] <= k]
