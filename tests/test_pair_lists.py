@@ -44,3 +44,15 @@ def test_counting_keeps_users_whole_across_batches(monkeypatch):
         for k in (None, 1):
             found = [tuple(r.values()) for b in pairs._counting(k, pa.int64())(iter(batches)) for r in b.to_pylist()]
             assert found == [r for r in expected if k is None or r[-1] <= k]
+
+
+def test_a_task_gets_a_list_once_for_all_its_users():
+    members = list(range(100))
+    met = pa.RecordBatch.from_pylist([{"users": members, "candidates": members, "n": 1, "extra": 0}])
+    dealt = [r for b in pairs._dealing(4, {7: 3})(iter([met])) for r in b.to_pylist()]
+    whole, large = [r for r in dealt if r["part"] is None], [r for r in dealt if r["part"] is not None]
+    assert len(whole) == len({r["task"] for r in whole}) == 4
+    assert sorted(u for r in whole for u in r["users"]) == [u for u in members if u != 7]
+    assert all(r["candidates"] == members for r in whole)
+    assert len(large) == 3 and all(r["users"] == [7] for r in large)
+    assert sorted(c for r in large for c in r["candidates"]) == members
